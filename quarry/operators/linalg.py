@@ -163,8 +163,11 @@ def cur(spark: SparkSession, rows: DataFrame, n_cols: int, n_pick_cols: int = 2,
     r = np.array([list(x[values]) for x in r_rows]) if r_rows else np.zeros((0, n_cols))
     c_df = rows.select("row_key", F.array(*[F.col(values)[c] for c in picked_cols]).alias("values"))
     ctc = dense_gramian(c_df, len(picked_cols))
+    def times_column(c: int):
+        return lambda x: x * F.col(values)[c]
+
     cta_cells = rows.select(F.posexplode(F.flatten(F.array(*[F.transform(
-        F.col(values), lambda x, c=c: x * F.col(values)[c]) for c in picked_cols]))).alias("pos", "p")) \
+        F.col(values), times_column(c)) for c in picked_cols]))).alias("pos", "p")) \
         .groupBy("pos").agg(F.sum("p").alias("s")).collect()
     cta = np.zeros(len(picked_cols) * n_cols)
     for cell in cta_cells:
