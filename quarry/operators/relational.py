@@ -159,3 +159,24 @@ def global_row_number(df: DataFrame, group_cols: Sequence[str], order_by: Sequen
     rank = (F.col("__offset") + F.col("__local") + F.lit(start - 1)).cast("long")
     helpers = ["__slice", "__local", "__o_slice", "__offset"] + [f"__o_{i}" for i in range(len(group_cols))]
     return joined.withColumn(rank_col, rank).drop(*helpers)
+
+
+def global_running_sum(df: DataFrame, order_col: str, value_col: str, out: str = "running") -> DataFrame:
+    """Inclusive running sum of ``value_col`` in ``order_col`` order, without a one-task window.
+
+    Same slicing as :func:`global_row_number`: range slices sum locally, and the
+    per-slice totals (one number per partition) give each slice its offset.
+    """
+    from quarry.session import checkpoint
+
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = checkpoint(df.repartitionByRange(n_parts, F.col(order_col)).withColumn("__slice", F.spark_partition_id()))
+    totals = sliced.groupBy("__slice").agg(F.sum(value_col).alias("__t"))
+    before = Window.orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(F.col("__slice").alias("__o_slice"), F.coalesce(F.sum("__t").over(before), F.lit(0))
+                            .alias("__offset"))
+    local = Window.partitionBy("__slice").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    summed = sliced.withColumn("__local", F.sum(value_col).over(local))
+    joined = summed.join(F.broadcast(offsets), F.col("__slice") == F.col("__o_slice"))
+    return joined.withColumn(out, F.col("__offset") + F.col("__local")).drop("__slice", "__o_slice", "__offset",
+                                                                             "__local")
