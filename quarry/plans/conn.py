@@ -275,6 +275,7 @@ class Prepared:
         test = with_labels(repair(typed(_test(spark, data_dir))), fam).where(F.col("labels2").isNotNull())
         parts = checkpoint(split_parts(train))
         fit = parts.where(F.col("part") == "train").drop("part")
+        self.fit_raw = fit
         stats = profile.fit_standardizer(fit, NUMERIC_USED)
         self.ratios = FE.attribute_ratio(fit.select("labels5", *NUMERIC_USED), NUMERIC_USED, "labels5")
         self.ratios = checkpoint(self.ratios)
