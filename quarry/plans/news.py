@@ -234,3 +234,30 @@ SELECT IDLink, Title, Headline, Source, Topic, publish_ts, CAST(publish_ts AS DA
        Facebook, GooglePlus, LinkedIn
 FROM t
 """
+
+
+def feedback_news_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The whole news batch job: word lists, popularity lines, sentiment and co-occurrence matrices.
+
+    Every output is written below one folder; the result lists each output with
+    its path and row count (counted from what was written).
+    """
+    from quarry.plans import feedback
+
+    out_dir = out_dir or new_output_dir(spark, "news_report")
+    outputs = {
+        "word_count": news_word_count(spark, data_dir, out_dir=f"{out_dir}/word_count"),
+        "word_count_by_topic": news_word_count_by_topic(spark, data_dir, out_dir=f"{out_dir}/word_count_by_topic"),
+        "word_count_by_day": news_word_count_by_day(spark, data_dir, out_dir=f"{out_dir}/word_count_by_day"),
+        "popularity_by_hour": feedback.feedback_popularity_by_hour(spark, data_dir,
+                                                                   out_dir=f"{out_dir}/popularity_by_hour"),
+        "popularity_by_day": feedback.feedback_popularity_by_day(spark, data_dir,
+                                                                 out_dir=f"{out_dir}/popularity_by_day"),
+        "cooccurrence": news_word_cooccurrence(spark, data_dir, out_dir=f"{out_dir}/cooccurrence"),
+    }
+    sentiment = news_sentiment_by_topic(spark, data_dir)
+    write_csv_report(sentiment, f"{out_dir}/sentiment", order_by=["Topic"])
+    rows = [(name, f"{out_dir}/{name}", df.count()) for name, df in outputs.items()]
+    rows.append(("sentiment", f"{out_dir}/sentiment", spark.read.option("header", True).csv(f"{out_dir}/sentiment")
+                 .count()))
+    return spark.createDataFrame(rows, "output string, path string, n_rows bigint")
