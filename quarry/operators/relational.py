@@ -87,12 +87,18 @@ def unpivot_slices(df: DataFrame, ids: Sequence[str], value_cols: Sequence[str],
 
 
 def attach_global_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
-    """Attaches a one-row aggregate to every row.
+    """Attaches a one-row aggregate to every row as literal columns.
 
-    ``stats`` must be one row (an ungrouped aggregate); it is broadcast, so the
-    plan is a broadcast nested-loop join against one row and never shuffles ``df``.
+    ``stats`` must be one row (an ungrouped aggregate, so its size is bounded by
+    its column count). It is computed by one aggregate pass, and its values are
+    then constants of a map-only projection over ``df``: no join, no shuffle.
     """
-    return df.join(F.broadcast(stats), how="cross")
+    row = stats.collect()
+    if len(row) != 1:
+        raise ValueError("global statistics must be exactly one row")
+    values = row[0].asDict()
+    types = dict(stats.dtypes)
+    return df.select("*", *[F.lit(v).cast(types[k]).alias(k) for k, v in values.items()])
 
 
 def join_scores(base: DataFrame, scores: DataFrame, on: str | Sequence[str]) -> DataFrame:
