@@ -119,7 +119,7 @@ def article_neighbors_approx(spark: SparkSession, data_dir: str, key_newid: int
     return result
 
 
-# Reference SQL (DuckDB): the same parsing rule, record by record.
+# SQL (DuckDB) stating the expected results: the same parsing rule, record by record.
 ARTICLES_SQL = r"""
 WITH pieces AS (
   SELECT file_name, unnest(string_split(content, '</REUTERS>')) AS piece FROM sgml_files),

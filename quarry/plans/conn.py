@@ -525,7 +525,7 @@ def load_forest(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-# Reference SQL (DuckDB).
+# SQL (DuckDB) stating the expected results.
 _LABELS_SQL = """
 WITH tr AS (SELECT t.*, a.family AS labels5,
               CASE WHEN labels IS NULL THEN NULL WHEN starts_with(labels, 'normal') THEN 'normal' ELSE 'attack' END

@@ -151,7 +151,7 @@ def flower_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.regression_metrics(df.withColumn("pred", F.col("PetalLength") * 0.42 - 0.37), "PetalWidth", "pred")
 
 
-# Reference SQL (DuckDB).
+# SQL (DuckDB) stating the expected results.
 LABEL_INDEX_SQL = """
 SELECT Species, n_rows, CAST(row_number() OVER (ORDER BY n_rows DESC, Species) - 1 AS DOUBLE) AS label_index
 FROM (SELECT Species, count(*) AS n_rows FROM flower_samples WHERE Species IS NOT NULL GROUP BY Species)

@@ -158,7 +158,7 @@ def meter_upsert_readings(spark: SparkSession, data_dir: str, table_dir: str | N
     return merge_readings(spark, _readings(spark, data_dir), table_dir)
 
 
-# Reference SQL (DuckDB) for the jobs whose result SQL can state exactly.
+# SQL (DuckDB) stating the expected results for the jobs whose result SQL can state exactly.
 _DEC = "CASE WHEN regexp_matches(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '^[+-]?[0-9]+(\\.[0-9]+)?$') " \
        "THEN CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END"
 

@@ -149,7 +149,7 @@ def news_distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return overall.unionByName(per_topic)
 
 
-# Reference SQL (DuckDB).
+# SQL (DuckDB) stating the expected results.
 _WORDS_SQL = """
 WITH typed AS (
   SELECT *, CASE WHEN regexp_matches(PublishDate, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
