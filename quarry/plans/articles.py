@@ -52,7 +52,7 @@ def article_regex_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shingled(spark: SparkSession, data_dir: str) -> DataFrame:
     """(newid, shingles) for every article, computed once and checkpointed for the later joins."""
-    return checkpoint(S.shingles(articles(spark, data_dir), "body").select("newid", "shingles"))
+    return checkpoint(S.shingle_table(articles(spark, data_dir), "newid", "body"))
 
 
 def article_shingles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -33,6 +33,8 @@ def test_parse_small_record(spark):
 def test_shingles_match_zlib(spark):
     df = spark.createDataFrame([(1, "hello!"), (2, "hi"), (3, "café au lait")], "id long, t string")
     got = {r.id: r.shingles for r in S.shingles(df, "t").collect()}
+    table = {r.id: r.shingles for r in S.shingle_table(df, "id", "t").collect()}
+    assert table == got
     for i, text in [(1, "hello!"), (2, "hi"), (3, "café au lait")]:
         b = text.encode("utf-8")
         want = sorted({zlib.crc32(b[j:j + 5]) for j in range(len(b) - 4)})
