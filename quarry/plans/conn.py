@@ -466,7 +466,9 @@ def conn_stacking(spark: SparkSession, data_dir: str, num_trees: int = FOREST_TR
     p = Prepared(spark, data_dir)
     targets = {"validation": p.validation, "test": p.test}
     ctc = cluster_then_classify_scores(p, num_trees, max_depth, f"{out_dir}/models", targets)
-    thresholds = {"validation": (0.5, 0.05), "test": (TEST_THRESHOLD, TEST_THRESHOLD)}
+    # Base predictions are the base jobs' own predictions (probability >= 0.01), the
+    # same rule for the validation rows the stacker learns from and the test rows.
+    thresholds = {"validation": (TEST_THRESHOLD, TEST_THRESHOLD), "test": (TEST_THRESHOLD, TEST_THRESHOLD)}
     bases = {}
     for name in targets:
         e_ctc, _ = thresholds[name]
@@ -476,10 +478,10 @@ def conn_stacking(spark: SparkSession, data_dir: str, num_trees: int = FOREST_TR
     stacked = {}
     for name in targets:
         _, e_fam = thresholds[name]
-        any_flag = reduce(lambda a, b: a | b, [F.col(c) >= e_fam for c in probs])
-        stacked[name] = checkpoint(fam[name].withColumn("pred_family", any_flag.cast("double")).drop(*probs))
+        hard = [(F.col(f"prob_{g}") >= e_fam).cast("double").alias(f"pred_{g}") for g in FAMILY_GROUPS]
+        stacked[name] = checkpoint(fam[name].select("*", *hard).drop(*probs))
     strong = FE.select_features(p.ratios, 1.5)
-    feats = ["pred_ctc", "pred_family"] + strong
+    feats = ["pred_ctc"] + [f"pred_{g}" for g in FAMILY_GROUPS] + strong
     model = _fit_forest(stacked["validation"], feats, num_trees, max_depth, subset="auto")
     scored = model.transform(stacked["test"]).select("labels", "labels2", _attack_prob(None).alias("prob"))
     scored = scored.withColumn("prediction", (F.col("prob") >= TEST_THRESHOLD).cast("double"))

@@ -66,7 +66,7 @@ def _bar(rows):
 
 
 @pytest.mark.parametrize("job", [conn.conn_forest_classifier, conn.conn_cluster_then_classify,
-                                 conn.conn_family_detectors])
+                                 conn.conn_family_detectors, conn.conn_stacking])
 def test_detectors_meet_the_bar(spark, job):
     folder = data_dir("sf0.01")
     rows = job(spark, folder).collect()
