@@ -303,7 +303,18 @@ def _attack_prob(scored: DataFrame) -> Column:
 
 
 def _fit_forest(df: DataFrame, features: list[str], num_trees: int, max_depth: int, subset: str = "sqrt"):
-    return _forest(features, num_trees, max_depth, subset).fit(df)
+    """Fits a seeded forest on rows put in a fixed order first.
+
+    Bootstrap samples depend on the order rows reach each task, so the rows are
+    range-partitioned and sorted by a hash of their values: the same input
+    gives the same forest on every run.
+    """
+    cols = [c for c in df.columns]
+    key = F.xxhash64(*[F.col(c) for c in cols])
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, key.asc()).sortWithinPartitions(key.asc(), *[F.col(c).asc() for c in cols
+                                                                                     if c in features])
+    return _forest(features, num_trees, max_depth, subset).fit(ordered)
 
 
 def _ratios_within(df: DataFrame, min_ar: float) -> list[str]:
