@@ -159,6 +159,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         id_col, "item_id", "best.words", "best.item_words", (-F.col("best.kept")).alias("changed"))
 
 
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows whose text holds no benchmark text; all columns stay as they are."""
+    row = F.xxhash64(text_col)
+    found = contaminated(docs.select(row.alias("__row"), text_col), benchmark, "__row", text_col)
+    return docs.join(found.select("__row").distinct(), row == F.col("__row"), "left_anti")
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark text, with that text's id."""
     return contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -139,12 +139,12 @@ def near_groups(points: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, text_col: str = "text",
                     id_col: str = "doc_id", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Every row's id, ``keep`` columns, ``fingerprint`` and ``component_id``.
+    """Every row's id, ``keep`` columns, ``fingerprint``, ``component_id`` and ``label``.
 
     ``component_id`` is the smallest id that can be reached over links, a row's
     own included. Null, empty and blank texts share fingerprint 0 and are linked
     like others. Rows with a null id take part and get the smallest id that is
-    not null, or null if there is none. Repeated rows each get a result row; an
+    not null, or null if there is none; ``label`` tells groups apart even then. Repeated rows each get a result row; an
     empty table gives an empty result.
     """
     marks = checkpoint(fingerprints(docs, words, text_col, (id_col, *keep)))
@@ -152,7 +152,25 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
     named = checkpoint(by_print.join(near_groups(by_print.select("fingerprint"), max_bits), "fingerprint"))
     least = named.groupBy("label").agg(F.min("least").alias("component_id"))
     return (marks.join(named.select("fingerprint", "label"), "fingerprint").join(least, "label")
-            .select(id_col, *keep, "fingerprint", "component_id"))
+            .select(id_col, *keep, "fingerprint", "component_id", "label"))
+
+
+def one_of_each_group(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, text_col: str = "text",
+                      id_col: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` with one row left of each near-duplicate group: that with the smallest id.
+
+    A row with a null id stays only if its group has no other; of repeated rows one stays.
+    """
+    key = F.xxhash64(text_col)
+    marks = near_duplicates(docs.select(id_col, text_col, key.alias("__key")), words, max_bits, text_col, id_col, ("__key",))
+    rows = marks.groupBy("label", id_col, "__key").agg(F.count("*").alias("__copies"))
+    first = F.min(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("__id"), "__key", "__copies"))
+    stay = checkpoint(rows.groupBy("label").agg(first.alias("one")).select("one.__id", "one.__key", "one.__copies"))
+    kept = docs.join(stay, (key == F.col("__key")) & F.col(id_col).eqNullSafe(F.col("__id")))
+    once = kept.where("__copies = 1")
+    if not stay.where("__copies > 1").isEmpty():
+        once = once.union(kept.where("__copies > 1").dropDuplicates(["__id", "__key"]))
+    return once.select(*docs.columns)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
