@@ -23,13 +23,13 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from quarry.session import checkpoint
 from quarry.sources.tables import read_table
 
 LENGTH = 400
-#: Stretches of one class that a task sorts; larger classes are compared string by string.
+#: Stretches of one class that a task sorts; larger classes are compared by counting.
 CLASS_STRETCHES = 1000
 BLOCK_BYTES = 500_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -105,8 +105,8 @@ def repeated_starts(strings: list[bytes], length: int) -> list[np.ndarray]:
     return [found[b:b + max(0, n - length + 1)] for b, n in zip(begin.tolist(), sizes.tolist())]
 
 
-def stretches(data: bytes, length: int) -> Iterator[tuple[int, int, int]]:
-    """First start, last start and anchor hash of the stretches of a text."""
+def stretches(data: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
+    """First start, last start, anchor place and anchor hash of the stretches of a text."""
     gram = 1
     while gram * 2 <= min(32, length // 4):
         gram *= 2
@@ -126,7 +126,8 @@ def stretches(data: bytes, length: int) -> Iterator[tuple[int, int, int]]:
         k += step
     at = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     first = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-    yield from zip(first.tolist(), [*(first[1:] - 1).tolist(), len(at) - 1], h[at[first]].view(np.int64).tolist())
+    yield from zip(first.tolist(), [*(first[1:] - 1).tolist(), len(at) - 1], at[first].tolist(),
+                   h[at[first]].view(np.int64).tolist())
 
 
 def _runs(starts: np.ndarray, offset: int, length: int) -> list[dict[str, int]]:
@@ -135,6 +136,38 @@ def _runs(starts: np.ndarray, offset: int, length: int) -> list[dict[str, int]]:
     return [{"start": offset + s, "end": offset + e - 1 + length} for s, e in zip(edges[::2].tolist(), edges[1::2].tolist())]
 
 
+def _by_bands(texts: DataFrame, length: int) -> DataFrame:
+    """Repeated runs of the open stretches of large classes, as ``id, key, runs``.
+
+    Starts at the same distance from the anchor, taken in bands of a few, have most
+    of their bytes in common. Bands found twice are repeated as a whole, those whose
+    common bytes occur once hold no repeat, and only the starts of the other bands
+    are compared one by one. All of it is counting, so no task has to hold a class.
+    """
+    size = min(16, length // 4)
+    last = F.length("part") - length
+    bands = texts.select("*", F.explode(F.sequence(F.floor((F.col("back") - last) / size),
+                                                   F.floor(F.col("back") / size))).alias("band"))
+    at = (F.col("back") - F.col("band") * size).cast("int")
+    s, e = F.greatest(F.lit(0), at - (size - 1)), F.least(last, at)
+    bands = bands.select("id", "key", "open", "anchor", "band", (F.col("first") + s).alias("first"),
+                         F.md5(F.substr("part", at + 1, F.lit(length - size + 1))).alias("common"),
+                         F.substr("part", s + 1, e - s + length).alias("part"))
+    band = ["anchor", "band", "common"]
+    same = bands.groupBy(*band, "part").agg(F.count("*").alias("n"), F.min(F.struct("id", "key", "first", "open")).alias("one"))
+    whole = bands.where("open").join(same.where("n > 1").select(*band, "part"), [*band, "part"])
+    mixed = same.groupBy(*band).agg(F.count("*").alias("m"), F.min("n").alias("least")).where("m > 1 and least = 1")
+    each = same.join(mixed, band).select(
+        "one.id", "one.key", (F.col("one.open") & (F.col("n") == 1)).alias("open"), "one.first", "part",
+        F.explode(F.sequence(F.lit(0), last)).alias("i"))
+    each = each.select("id", "key", "open", (F.col("first") + F.col("i")).alias("first"),
+                       F.substr("part", F.col("i") + 1, F.lit(length)).alias("part"))
+    often = each.groupBy("part").agg(F.count("*").alias("n")).where("n > 1")
+    single = each.where("open").join(often, "part")
+    run = F.array(F.struct(F.col("first").alias("start"), (F.col("first") + F.length("part")).alias("end"))).alias("runs")
+    return whole.select("id", "key", run).union(single.select("id", "key", run))
+
+
 def repeated_runs(docs: DataFrame, length: int, class_stretches: int = CLASS_STRETCHES) -> DataFrame:
     """``id, key, runs``: byte runs covered by strings of ``length`` bytes that occur more than once.
 
@@ -142,53 +175,52 @@ def repeated_runs(docs: DataFrame, length: int, class_stretches: int = CLASS_STR
     (the bytes). Rows without a repeat are missing.
     """
     fields = [docs.schema["id"], docs.schema["key"]]
+    made = StructType.fromDDL("first int, last int, back int, anchor long, high long, low long").fields
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, x, y, anchor, xxhash.xxh3_128_digest(data[x:y + length]))
-                    for i, data in enumerate(batch.column(2).to_pylist()) for x, y, anchor in stretches(data, length)]
-            row, *made = zip(*rows) if rows else [()] * 5
-            kinds = pa.int32(), pa.int32(), pa.int64(), pa.binary()
+            rows, contents = [], []
+            for i, data in enumerate(batch.column(2).to_pylist()):
+                for first, last, place, anchor in stretches(data, length):
+                    rows.append((i, first, last, place - first, anchor))
+                    contents.append(xxhash.xxh3_128_digest(data[first:last + length]))
+            row, first, last, back, anchor = np.array(rows, np.int64).reshape(-1, 5).T
+            high, low = np.frombuffer(b"".join(contents), "<i8").reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).take(pa.array(row, pa.int64())) for c in (0, 1)), *map(pa.array, made, kinds)],
-                names=["id", "key", "first", "last", "anchor", "content"])
-
-    found = checkpoint(docs.select("id", "key", "data").mapInArrow(find, StructType([
-        *fields, *StructType.fromDDL("first int, last int, anchor long, content binary").fields])))
-    contents = checkpoint(found.groupBy("anchor", "content").agg(
-        F.count("*").alias("n"), F.min(F.struct("id", "key", "first", "last")).alias("one"))
-        .join(found.groupBy("anchor").agg(F.count("*").alias("all")).where("all > 1"), "anchor"))
-    twice = contents.where("n > 1").select("anchor", "content")
-    whole = found.join(twice, ["anchor", "content"]).select("id", "key", F.array(F.struct(
-        F.col("first").alias("start"), (F.col("last") + length).alias("end"))).alias("runs"))
+                [*(batch.column(c).take(pa.array(row)) for c in (0, 1)),
+                 *(pa.array(c, pa.int32()) for c in (first, last, back)), *(pa.array(c) for c in (anchor, high, low))],
+                names=["id", "key", *(f.name for f in made)])
+
+    found = checkpoint(docs.mapInArrow(find, StructType([*fields, *made])))
+    content = ["high", "low"]
+    often = found.groupBy("anchor").agg(F.count("*").alias("all")).where("all > 1").select("anchor")
+    contents = checkpoint(found.join(often, "anchor").groupBy(*content).agg(
+        F.min("anchor").alias("anchor"), F.count("*").alias("n"),
+        F.min(F.struct("id", "key", "first", "last", "back")).alias("one")))
+    whole = found.select("id", "key", "first", "last", *content).join(
+        contents.where("n > 1").select(*content), content).select("id", "key", F.array(F.struct(
+            F.col("first").alias("start"), (F.col("last") + length).alias("end"))).alias("runs"))
 
     classes = contents.groupBy("anchor").agg(F.count("*").alias("members"), F.min("n").alias("least"))
     edges = contents.join(classes.where("members > 1 and least = 1"), "anchor").select(
         "anchor", "members", (F.col("n") == 1).alias("open"), F.col("one.id").alias("e_id"),
-        F.col("one.key").alias("e_key"), F.col("one.first").alias("first"), F.col("one.last").alias("last"))
+        F.col("one.key").alias("e_key"), "one.first", "one.last", "one.back")
     texts = docs.join(edges, (F.col("key") == F.col("e_key")) & F.col("id").eqNullSafe(F.col("e_id"))).select(
-        "id", "key", "anchor", "members", "open", "first",
+        "id", "key", "anchor", "members", "open", "first", "back",
         F.expr(f"substring(data, first + 1, last - first + {length})").alias("part"))
     total = edges.agg(F.sum(F.col("last") - F.col("first") + length)).first()[0] or 0
     blocks = max(1, total // BLOCK_BYTES)
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.drop_duplicates(["id", "key", "first"])
         marks = repeated_starts(block["part"].to_list(), length)
         runs = [_runs(m, x, length) for m, x in zip(marks, block["first"])]
         made = pd.DataFrame({"id": block["id"], "key": block["key"], "runs": pd.Series(runs, block.index, dtype=object)})
         return made[block["open"] & made["runs"].map(bool)]
 
-    spans = StructType([*fields, StructField("runs", StructType.fromDDL(f"runs {RUNS}")["runs"].dataType)])
+    spans = StructType([*fields, *StructType.fromDDL(f"runs {RUNS}").fields])
     small = (texts.where(F.col("members") <= class_stretches)
              .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(blocks)).alias("block")).applyInPandas(compare, spans))
-    each = texts.where(F.col("members") > class_stretches).dropDuplicates(["id", "key", "first"]).select(
-        "id", "key", "open", "first", "part", F.explode(F.sequence(F.lit(0), F.length("part") - length)).alias("i"))
-    each = each.select("id", "key", "open", (F.col("first") + F.col("i")).alias("start"),
-                       F.unhex(F.md5(F.expr(f"substring(part, i + 1, {length})"))).alias("string"))
-    often = each.groupBy("string").agg(F.count("*").alias("n")).where("n > 1")
-    large = each.where("open").join(often, "string").select(
-        "id", "key", F.array(F.struct("start", (F.col("start") + length).alias("end"))).alias("runs"))
+    large = _by_bands(texts.where(F.col("members") > class_stretches), length)
     return whole.union(small).union(large).groupBy("id", "key").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
 
@@ -205,7 +237,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, text_col: str = "text"
         raise ValueError("length must be at least 8 bytes")
     data = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(data).alias("key"), data.alias("data"))
-    runs = repeated_runs(rows.where(F.length("data") >= length), length, class_stretches).select(
+    runs = repeated_runs(rows, length, class_stretches).select(
         F.col("id").alias("r_id"), F.col("key").alias("r_key"), "runs")
     joined = rows.join(runs, (F.col("key") == F.col("r_key")) & F.col("id").eqNullSafe(F.col("r_id")), "left")
 
