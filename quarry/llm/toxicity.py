@@ -108,23 +108,33 @@ class ToxicField:
         return float(1 / (1 + np.exp(-self.final @ (1.0, most, np.log1p(number)))))
 
 
-def telling_features(docs: list[tuple[set[str], int]]) -> dict[str, float]:
-    """Features whose share of toxic documents no chance explains, with that share."""
-    toxic, every = Counter(), Counter()
-    for features, label in docs:
-        every.update(features)
-        if label:
-            toxic.update(features)
+def telling_features(docs: list[tuple[list[str], int]]) -> dict[str, float]:
+    """Features whose share of toxic documents no chance explains, with that share.
+
+    ``docs`` has the words of each document and its label. Features are first
+    counted in toxic documents, then those found in a few of them everywhere.
+    """
+    def count(only: set[str] | None, label: int) -> Counter:
+        found: Counter = Counter()
+        for words, own in docs:
+            if own == label:
+                features = {f for w in set(words) for f in word_features(w)}
+                found.update(features if only is None else features & only)
+        return found
+
     usual = sum(label for _, label in docs) / max(1, len(docs))
     if not 0 < usual < 1:
         return {}
-    least = np.log(len(every) + 1) + 3
+    toxic = {f: a for f, a in count(None, 1).items() if a >= 4}
+    clean = count(set(toxic), 0)
+    least = np.log(len(toxic) + 1) + 6
     found = {}
     for f, a in toxic.items():
-        n = every[f]
-        gain = a * np.log(a / n / usual) + ((n - a) * np.log((n - a) / n / (1 - usual)) if n > a else 0)
-        if a / n > usual and gain > least:
-            found[f] = a / n
+        z = clean[f]
+        share_toxic = a / (a + z)
+        gain = a * np.log(share_toxic / usual) + (z * np.log((1 - share_toxic) / (1 - usual)) if z else 0)
+        if share_toxic > usual and gain > least:
+            found[f] = share_toxic
     return found
 
 
@@ -183,21 +193,22 @@ def fit_toxicity(rows: list[tuple[str, int]]) -> ToxicField:
     """Learns the field from whole texts with a label of 0 or 1."""
     words = [WORD.findall((text or "").lower()) for text, _ in rows]
     labels = [int(label) for _, label in rows]
-    telling = telling_features([({f for w in set(own) for f in word_features(w)}, y) for own, y in zip(words, labels)])
+    telling = telling_features(list(zip(words, labels)))
     names = {f: i for i, f in enumerate(sorted(telling))}
     model = ToxicField({}, -6.0, np.zeros((2, 2)), np.array([np.log((sum(labels) + 1) / (len(labels) + 2)), 0.0, 0.0]))
     if not names:
         return model
-    tagged = {w: [names[f] for f in word_features(w) if f in names] for own in words for w in set(own)}
+    tagged = {w: found for own in words for w in set(own)
+              if (found := [names[f] for f in word_features(w) if f in names])}
     sure = {w for w, found in tagged.items() if any(telling[f] >= 0.8 for f in word_features(w) if f in names)}
     windows, marks = [], []
     for own, label in zip(words, labels):
-        near = [i for i, w in enumerate(own) if tagged[w]]
+        near = [i for i, w in enumerate(own) if w in tagged]
         starts = {max(0, min(i - WINDOW // 2, len(own) - WINDOW)) for i in near[::max(1, len(near) // 8)]} | {0}
         for s in starts:
             part = own[s:s + WINDOW]
             if len(part) == WINDOW:
-                windows.append([tagged[w] for w in part])
+                windows.append([tagged.get(w, []) for w in part])
                 marks.append([int(label and w in sure) for w in part])
     if not windows:
         return model
