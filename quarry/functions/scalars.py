@@ -57,7 +57,7 @@ def parse_iso_timestamp(c: str | Column) -> Column:
 
 def time_of_day(ts: str | Column) -> Column:
     """The 'HH:mm:ss' part of a timestamp."""
-    return F.date_format(_col(ts), "HH:mm:ss")
+    return F.substring(_col(ts).cast("string"), 12, 8)  # formatting would go through the session's time zone
 
 
 def _utf8_char(code: Column) -> Column:
@@ -80,22 +80,23 @@ def _utf8_char(code: Column) -> Column:
 
 
 def decode_entities(c: str | Column) -> Column:
-    """Decodes &lt; &gt; &quot; &apos; and decimal &#n; references, then &amp; last.
+    """Decodes &lt; &gt; &quot; &apos; &amp; and decimal &#n; references in one pass.
 
-    Numeric references become UTF-8 bytes arithmetically, so any code point
-    works without Python code. An out-of-range reference stays as written.
+    What a reference decodes to is never decoded again. References to surrogates
+    or beyond the last code point stay as written; leading zeros do not matter.
     """
-    s = _col(c)
-    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'")):
-        s = F.replace(s, F.lit(entity), F.lit(char))
-    codes = F.array_distinct(F.regexp_extract_all(s, F.lit(r"&#([0-9]{1,7});"), F.lit(1)))
-
-    def step(acc: Column, n: Column) -> Column:
-        ref = F.concat(F.lit("&#"), n, F.lit(";"))
-        return F.replace(acc, ref, F.coalesce(_utf8_char(n), ref))
-
-    s = F.aggregate(codes, s, step)
-    return F.replace(s, F.lit("&amp;"), F.lit("&"))
+    s, reference = _col(c), "&(?:lt|gt|quot|apos|amp|#[0-9]+);"
+
+    def char(ref: Column) -> Column:
+        digits = F.regexp_replace(F.regexp_extract(ref, "^&#0*([0-9]+);$", 1), "^0+(?=.)", "")
+        code = F.when((F.length(digits) > 0) & (F.length(digits) <= 7), digits).cast("int")
+        named = F.when(ref == "&lt;", "<").when(ref == "&gt;", ">").when(ref == "&quot;", '"') \
+            .when(ref == "&apos;", "'").when(ref == "&amp;", "&")
+        return F.coalesce(named, F.when(~code.between(0xD800, 0xDFFF), _utf8_char(code)), ref)
+
+    chars = F.transform(F.regexp_extract_all(s, F.lit(reference), F.lit(0)), char)
+    parts = F.zip_with(F.split(s, reference, -1), chars, lambda text, own: F.concat(text, F.coalesce(own, F.lit(""))))
+    return F.when(F.contains(s, F.lit("&")), F.array_join(parts, "")).otherwise(s)
 
 
 def clean_text(c: str | Column) -> Column:

@@ -26,7 +26,9 @@ def confusion_matrix(df: DataFrame, label: str, pred: str) -> DataFrame:
     counts = df.groupBy(F.col(label).alias("label"), F.col(pred).alias("prediction")).agg(
         F.count(F.lit(1)).alias("n"))
     classes = df.select(F.col(label).alias("c")).union(df.select(F.col(pred).alias("c"))).distinct()
-    names = sorted(r.c for r in classes.collect())
+    names = sorted(r.c for r in classes.collect() if r.c is not None)
+    if not names:
+        return counts.limit(0)
     grid = F.array(*[F.struct(F.lit(a).alias("label"), F.lit(b).alias("prediction")) for a in names for b in names])
     spark = df.sparkSession
     cells = spark.range(1).select(F.inline(grid))

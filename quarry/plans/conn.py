@@ -271,23 +271,27 @@ class Prepared:
 
     def __init__(self, spark: SparkSession, data_dir: str):
         fam = _families(spark, data_dir)
-        train = with_labels(repair(typed(_train(spark, data_dir))), fam).where(F.col("labels2").isNotNull())
-        test = with_labels(repair(typed(_test(spark, data_dir))), fam).where(F.col("labels2").isNotNull())
-        parts = checkpoint(split_parts(train))
-        fit = parts.where(F.col("part") == "train").drop("part")
+        parts = checkpoint(split_parts(_train(spark, data_dir)))  # as delivered, so the parts are those of conn_split
+
+        def labelled(df: DataFrame) -> DataFrame:
+            return with_labels(repair(typed(df)), fam).where(F.col("labels2").isNotNull())
+
+        test = labelled(_test(spark, data_dir))
+        fit = checkpoint(labelled(parts.where(F.col("part") == "train").drop("part")))
         self.fit_raw = fit
         stats = profile.fit_standardizer(fit, NUMERIC_USED)
         self.ratios = FE.attribute_ratio(fit.select("labels5", *NUMERIC_USED), NUMERIC_USED, "labels5")
         self.ratios = checkpoint(self.ratios)
 
         def prep(df: DataFrame) -> DataFrame:
-            z = profile.apply_standardizer(df, stats, NUMERIC_USED)
+            unscaled = F.struct(*[F.col(c) for c in NUMERIC_USED])
+            z = profile.apply_standardizer(df.withColumn("unscaled", unscaled), stats, NUMERIC_USED)
             return z.select(*[F.coalesce(F.col(c), F.lit(0.0)).alias(c) if c in NUMERIC_USED else F.col(c)
                               for c in z.columns]).withColumn("is_attack", (F.col("labels2") == "attack")
                                                               .cast("double"))
 
         self.fit = checkpoint(prep(fit))
-        self.validation = checkpoint(prep(parts.where(F.col("part") == "validation").drop("part")))
+        self.validation = checkpoint(prep(labelled(parts.where(F.col("part") == "validation").drop("part"))))
         self.test = checkpoint(prep(test.withColumn("__test_pos", F.monotonically_increasing_id())))
         self.spark = spark
 
@@ -318,7 +322,8 @@ def _fit_forest(df: DataFrame, features: list[str], num_trees: int, max_depth: i
 
 
 def _ratios_within(df: DataFrame, min_ar: float) -> list[str]:
-    r = FE.attribute_ratio(df.select("labels5", *NUMERIC_USED), NUMERIC_USED, "labels5")
+    """Fields whose attribute ratio over the unscaled values of these rows is at least ``min_ar``."""
+    r = FE.attribute_ratio(df.select("labels5", "unscaled.*"), NUMERIC_USED, "labels5")
     return FE.select_features(r, min_ar)
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from quarry.operators import metrics as M
 from quarry.operators import models
 from quarry.operators.relational import split_by_key
-from quarry.session import new_output_dir
+from quarry.session import checkpoint, new_output_dir
+from quarry.sources.sinks import write_csv_report
 from quarry.sources.tables import read_table
 
 FEATURES = ["SepalLength", "SepalWidth", "PetalLength", "PetalWidth"]
@@ -56,36 +57,55 @@ def flower_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def _classify(spark: SparkSession, data_dir: str, estimator, name: str) -> tuple[DataFrame, object]:
     train, test = split(complete_rows(_flowers(spark, data_dir)))
     model = models.fit_classifier(train, FEATURES, "Species", estimator)
-    scored = models.predict_labels(model, test).select("row_id", "Species", "prediction")
+    scored = checkpoint(models.predict_labels(model, test).select("row_id", "Species", "prediction"))
     return scored, model
 
 
+def _write_reports(scored: DataFrame, folder: str) -> None:
+    """Writes the held-out metrics, per class and overall, and the confusion matrix."""
+    for name, report in (("metrics", M.multiclass_metrics), ("per_label", M.per_label_metrics),
+                         ("confusion_matrix", M.confusion_matrix)):
+        write_csv_report(report(scored, "Species", "prediction"), f"{folder}/{name}")
+
+
 def flower_naive_bayes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Multinomial naive Bayes (smoothing 1.0) on held-out rows; the fitted model is saved."""
     scored, model = _classify(spark, data_dir, models.naive_bayes(1.0), "naive_bayes")
-    model.write().save(f"{out_dir or new_output_dir(spark, 'flower_naive_bayes')}/model")
+    out_dir = out_dir or new_output_dir(spark, "flower_naive_bayes")
+    model.write().save(f"{out_dir}/model")
+    _write_reports(scored, out_dir)
     return scored
 
 
-def flower_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Elastic-net multinomial logistic regression on held-out rows."""
-    return _classify(spark, data_dir, models.logistic_regression(), "logistic")[0]
+def flower_logistic_regression(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Elastic-net multinomial logistic regression on held-out rows, with reports and the training loss."""
+    out_dir = out_dir or new_output_dir(spark, "flower_logistic_regression")
+    scored, model = _classify(spark, data_dir, models.logistic_regression(), "logistic")
+    _write_reports(scored, out_dir)
+    write_csv_report(_history(spark, model), f"{out_dir}/loss")
+    return scored
 
 
-def flower_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One Gini tree (depth 5, 32 bins) on held-out rows."""
-    return _classify(spark, data_dir, models.decision_tree(), "tree")[0]
+def _history(spark: SparkSession, model) -> DataFrame:
+    losses = model.stages[-1].summary.objectiveHistory
+    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(losses)], "iteration int, loss double")
+
+
+def flower_decision_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One Gini tree (depth 5, 32 bins) on held-out rows, with reports."""
+    scored = _classify(spark, data_dir, models.decision_tree(), "tree")[0]
+    _write_reports(scored, out_dir or new_output_dir(spark, "flower_decision_tree"))
+    return scored
 
 
 def flower_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training loss after each iteration of the elastic-net logistic regression."""
     _, model = _classify(spark, data_dir, models.logistic_regression(), "logistic")
-    history = model.stages[-1].summary.objectiveHistory
-    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "iteration int, loss double")
+    return _history(spark, model)
 
 
-def flower_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten-tree forest regression of the species index on held-out rows."""
+def flower_forest_regressor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ten-tree forest regression of the species index on held-out rows, with its error measures."""
     flowers = complete_rows(_flowers(spark, data_dir))
     index = label_index(_flowers(spark, data_dir)).select("Species", "label_index")
     data = flowers.join(F.broadcast(index), "Species")
@@ -95,7 +115,10 @@ def flower_forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     pipe = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
                             models.forest_regressor(10).setLabelCol("label_index").setFeaturesCol("features")])
     model = pipe.fit(train)
-    return model.transform(test).select("row_id", "label_index", "prediction")
+    scored = checkpoint(model.transform(test).select("row_id", "label_index", "prediction"))
+    write_csv_report(M.regression_metrics(scored, "label_index", "prediction"),
+                     f"{out_dir or new_output_dir(spark, 'flower_forest_regressor')}/errors")
+    return scored
 
 
 def flower_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

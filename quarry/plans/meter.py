@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalars import parse_day_month_year_time, parse_decimal
 from quarry.operators import profile
-from quarry.session import materialize, new_output_dir
+from quarry.session import checkpoint, materialize, new_output_dir
 from quarry.sources.sinks import write_csv_report
 from quarry.sources.tables import read_table
 
@@ -134,10 +134,18 @@ def merge_readings(spark: SparkSession, raw: DataFrame, table_dir: str) -> DataF
         merged = incoming
     merged.write.mode("errorifexists").parquet(f"{table_dir}/version={version:06d}")
     bad = raw.where(parse_day_month_year_time("Date", "Time").isNull())
-    bad.write.mode("append").parquet(f"{table_dir}_quarantine")
+    held = f"{table_dir}_quarantine"
+    if _exists(spark, held):
+        bad = checkpoint(bad.subtract(spark.read.parquet(held)))  # by value, so merging again adds nothing
+    bad.distinct().write.mode("append").parquet(held)
     return spark.read.parquet(f"{table_dir}/version={version:06d}")
 
 
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def _versions(spark: SparkSession, table_dir: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_dir)

@@ -59,7 +59,9 @@ def parse_articles(files: DataFrame, content_col: str = "content") -> DataFrame:
     Each file is one row, so one task handles one file; the articles are then
     spread evenly by id for the heavy per-article work downstream.
     """
-    pieces = files.select("file_name", F.explode(F.split(F.col(content_col), CLOSING_TAG, -1)).alias("record"))
+    pieces = F.split(F.col(content_col), CLOSING_TAG, -1)
+    closed = F.slice(pieces, 1, F.greatest(F.size(pieces) - 1, F.lit(0)))  # text after the last tag is no record
+    pieces = files.select("file_name", F.explode(closed).alias("record"))
     return parse_records(pieces)
 
 
@@ -67,12 +69,11 @@ def read_tagged_corpus(spark: SparkSession, folder: str, glob: str = "*.sgm",
                        encoding: str = "UTF-8") -> DataFrame:
     """Reads every matching file below ``folder`` and parses its articles.
 
-    The text reader keeps each line's raw bytes, which are decoded with
-    ``encoding`` (``ISO-8859-1`` for Latin-1 files). The trailing text after the
-    last record is skipped.
+    The text reader keeps each file's raw bytes, which are decoded with
+    ``encoding`` (``ISO-8859-1`` for Latin-1 files).
     """
-    raw = (spark.read.option("lineSep", CLOSING_TAG).option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", glob).option("wholetext", "false").text(folder))
+    raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+           .option("wholetext", "true").text(folder))
     raw = raw.select(F.col("_metadata.file_name").alias("file_name"),
-                     F.decode(F.col("value").cast("binary"), encoding).alias("record"))
-    return parse_records(raw)
+                     F.decode(F.col("value").cast("binary"), encoding).alias("content"))
+    return parse_articles(raw)
