@@ -24,6 +24,8 @@ from quarry.llm.samples import held_out, share
 from quarry.sources.tables import read_table
 
 SAMPLE_DOCUMENTS = 8000
+#: Labelled windows that the field learns from, spread evenly over those of the drawn documents.
+SAMPLE_WINDOWS = 5000
 TOXIC_FROM = 0.7
 WORD = re.compile(r"\w+")
 WINDOW = 12
@@ -212,6 +214,8 @@ def fit_toxicity(rows: list[tuple[str, int]]) -> ToxicField:
                 marks.append([int(label and w in sure) for w in part])
     if not windows:
         return model
+    even = np.unique(np.linspace(0, len(windows) - 1, SAMPLE_WINDOWS).astype(int)).tolist()
+    windows, marks = [windows[i] for i in even], [marks[i] for i in even]
     wide = max(1, max(len(f) for part in windows for f in part))
     padded = np.array([[f + [len(names)] * (wide - len(f)) for f in part] for part in windows])
     weights, plain, moves = fit_field(padded, np.array(marks), len(names))
