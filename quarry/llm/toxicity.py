@@ -11,8 +11,7 @@ most toxic word and the expected number of such words.
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -30,6 +29,8 @@ TOXIC_FROM = 0.7
 WORD = re.compile(r"\w+")
 WINDOW = 12
 CACHED_WORDS = 300_000
+#: A word has itself, up to five beginnings and up to three endings as features.
+MOST_FEATURES = 9
 
 
 def word_features(word: str) -> list[str]:
@@ -110,32 +111,49 @@ class ToxicField:
         return float(1 / (1 + np.exp(-self.final @ (1.0, most, np.log1p(number)))))
 
 
-def telling_features(docs: list[tuple[list[str], int]]) -> dict[str, float]:
+def number_words(texts: Iterable[str | None]) -> tuple[list[str], list[np.ndarray]]:
+    """The distinct words of all texts and, for each text, the numbers of its words in order."""
+    numbers: dict[str, int] = {}
+    docs = [np.array([numbers.setdefault(w, len(numbers)) for w in WORD.findall((text or "").lower())], np.int32)
+            for text in texts]
+    return list(numbers), docs
+
+
+def telling_features(words: list[str], docs: list[np.ndarray], labels: list[int]) -> dict[str, float]:
     """Features whose share of toxic documents no chance explains, with that share.
 
-    ``docs`` has the words of each document and its label. Features are first
-    counted in toxic documents, then those found in a few of them everywhere.
+    ``docs`` and ``labels`` are the numbered words and the label of each document.
+    Only words of toxic documents can bring in features; each document counts a
+    feature once.
     """
-    def count(only: set[str] | None, label: int) -> Counter:
-        found: Counter = Counter()
-        for words, own in docs:
-            if own == label:
-                features = {f for w in set(words) for f in word_features(w)}
-                found.update(features if only is None else features & only)
-        return found
-
-    usual = sum(label for _, label in docs) / max(1, len(docs))
+    usual = sum(labels) / max(1, len(labels))
     if not 0 < usual < 1:
         return {}
-    toxic = {f: a for f, a in count(None, 1).items() if a >= 4}
-    clean = count(set(toxic), 0)
-    least = np.log(len(toxic) + 1) + 6
+    in_toxic = np.zeros(len(words), bool)
+    for own, label in zip(docs, labels):
+        if label:
+            in_toxic[own] = True
+    names: dict[str, int] = {}
+    for i in np.flatnonzero(in_toxic):
+        for f in word_features(words[i]):
+            names.setdefault(f, len(names))
+    table = np.full((len(words), MOST_FEATURES), len(names), np.int32)
+    for i, w in enumerate(words):
+        found = [names.get(f, len(names)) for f in word_features(w)]
+        table[i, :len(found)] = found
+    counts = np.zeros((2, len(names) + 1), np.int64)
+    for own, label in zip(docs, labels):
+        counts[label, np.unique(table[np.unique(own)])] += 1
+    candidates = np.count_nonzero(counts[1, :-1] >= 4)
+    least = np.log(candidates + 1) + 6
     found = {}
-    for f, a in toxic.items():
-        z = clean[f]
+    for f, i in names.items():
+        a, z = int(counts[1, i]), int(counts[0, i])
+        if a < 4 or a / (a + z) <= usual:
+            continue
         share_toxic = a / (a + z)
         gain = a * np.log(share_toxic / usual) + (z * np.log((1 - share_toxic) / (1 - usual)) if z else 0)
-        if share_toxic > usual and gain > least:
+        if gain > least:
             found[f] = share_toxic
     return found
 
@@ -193,25 +211,26 @@ def fit_score(facts: np.ndarray, labels: np.ndarray, steps: int = 500) -> np.nda
 
 def fit_toxicity(rows: list[tuple[str, int]]) -> ToxicField:
     """Learns the field from whole texts with a label of 0 or 1."""
-    words = [WORD.findall((text or "").lower()) for text, _ in rows]
+    words, docs = number_words(text for text, _ in rows)
     labels = [int(label) for _, label in rows]
-    telling = telling_features(list(zip(words, labels)))
+    telling = telling_features(words, docs, labels)
     names = {f: i for i, f in enumerate(sorted(telling))}
     model = ToxicField({}, -6.0, np.zeros((2, 2)), np.array([np.log((sum(labels) + 1) / (len(labels) + 2)), 0.0, 0.0]))
     if not names:
         return model
-    tagged = {w: found for own in words for w in set(own)
-              if (found := [names[f] for f in word_features(w) if f in names])}
-    sure = {w for w, found in tagged.items() if any(telling[f] >= 0.8 for f in word_features(w) if f in names)}
+    tagged = [[names[f] for f in word_features(w) if f in names] for w in words]
+    known = np.array([bool(found) for found in tagged])
+    shares = np.array([telling[f] for f in names])
+    sure = np.array([any(shares[i] >= 0.8 for i in found) for found in tagged])
     windows, marks = [], []
-    for own, label in zip(words, labels):
-        near = [i for i, w in enumerate(own) if w in tagged]
+    for own, label in zip(docs, labels):
+        near = np.flatnonzero(known[own]).tolist()
         starts = {max(0, min(i - WINDOW // 2, len(own) - WINDOW)) for i in near[::max(1, len(near) // 8)]} | {0}
-        for s in starts:
+        for s in sorted(starts):
             part = own[s:s + WINDOW]
             if len(part) == WINDOW:
-                windows.append([tagged.get(w, []) for w in part])
-                marks.append([int(label and w in sure) for w in part])
+                windows.append([tagged[w] for w in part])
+                marks.append((sure[part] & bool(label)).astype(int))
     if not windows:
         return model
     even = np.unique(np.linspace(0, len(windows) - 1, SAMPLE_WINDOWS).astype(int)).tolist()
@@ -220,9 +239,10 @@ def fit_toxicity(rows: list[tuple[str, int]]) -> ToxicField:
     padded = np.array([[f + [len(names)] * (wide - len(f)) for f in part] for part in windows])
     weights, plain, moves = fit_field(padded, np.array(marks), len(names))
     model = ToxicField({f: float(weights[i]) for f, i in names.items()}, plain, moves, np.zeros(3))
+    weighed = np.array([model.weigh(w) if found else 0.0 for w, found in zip(words, tagged)])
     facts = []
-    for own in words:
-        found = list(map(model.weigh, own))
+    for own in docs:
+        found = weighed[own].tolist()
         likely = model.marginals(found) if any(found) else {0: 0.0}
         facts.append((max(likely.values()), np.log1p(sum(p for p in likely.values() if p > 0.01))))
     model.final = fit_score(np.array(facts), np.array(labels))
