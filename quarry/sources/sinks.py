@@ -1,8 +1,8 @@
 """Sinks: CSV reports, text lines and formatted matrix rows.
 
 Writers are parallel by default (one file per task). ``single_file=True``
-produces exactly one file; the rows are still sorted in parallel and only the
-final write runs in one task.
+produces exactly one file by sorting and writing in one task, so it is for small
+reports only. Sorted output in several files follows the order of their names.
 """
 
 from __future__ import annotations
