@@ -2,16 +2,17 @@
 
 A matrix with many rows and few columns is either coordinates (row, col, value)
 or dense rows (row_key, values array<double>). Products and Gramians are
-aggregations with map-side combining; only results whose size is bounded by the
-column count (Gramian, right singular vectors, singular values) reach the Spark
-driver, where NumPy factors them. Left singular vectors stay distributed.
+aggregations with map-side combining. Dense rows are reduced by QR inside the
+tasks to a triangle R with AᵀA = RᵀR; only results whose size is bounded by the
+column count reach the Spark driver. Left singular vectors stay distributed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,16 +48,32 @@ def gramian(coords: DataFrame, row_col: str, col_col: str, value_col: str) -> Da
         F.sum(F.col("x.v") * F.col("y.v")).alias("value"))
 
 
-def dense_gramian(rows: DataFrame, n_cols: int, values: str = "values") -> np.ndarray:
-    """AᵀA of dense rows as a NumPy array; the n_cols^2 sums are one aggregate."""
+def triangular_factor(rows: DataFrame, n_cols: int, values: str = "values", tasks: int = 16) -> np.ndarray:
+    """R of the QR factorisation of dense rows: at most n_cols rows with RᵀR = AᵀA.
+
+    Every partition reduces its rows to such a triangle batch by batch, ``tasks``
+    tasks reduce the triangles of all partitions, and the last few are joined
+    here. Unlike AᵀA, R keeps small singular values exact. NULL cells count as 0.
+    """
     if n_cols == 0:
         return np.zeros((0, 0))
-    cells = rows.select(F.posexplode(F.flatten(F.transform(F.col(values), lambda x: F.transform(
-        F.col(values), lambda y: x * y)))).alias("pos", "p")).groupBy("pos").agg(F.sum("p").alias("s"))
-    g = np.zeros(n_cols * n_cols)
-    for r in cells.collect():
-        g[r.pos] = r.s
-    return g.reshape(n_cols, n_cols)
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        r = np.zeros((0, n_cols))
+        for batch in batches:
+            cells = batch.column(0).flatten().fill_null(0.0).to_numpy(zero_copy_only=False)
+            r = np.linalg.qr(np.vstack([r, cells.reshape(-1, n_cols)]), mode="r")
+        yield pa.RecordBatch.from_arrays([pa.array(list(r), pa.list_(pa.float64()))], names=["r"])
+
+    parts = rows.select(F.col(values).cast("array<double>")).mapInArrow(reduce, "r array<double>")
+    found = parts.repartition(tasks).mapInArrow(reduce, "r array<double>").collect()
+    return np.linalg.qr(np.array([x.r for x in found]).reshape(-1, n_cols), mode="r")
+
+
+def dense_gramian(rows: DataFrame, n_cols: int, values: str = "values") -> np.ndarray:
+    """AᵀA of dense rows as a NumPy array."""
+    r = triangular_factor(rows, n_cols, values)
+    return r.T @ r
 
 
 def matrix_multiply(a: DataFrame, b: DataFrame, a_cols=("i", "k", "value"), b_cols=("k", "j", "value")) -> DataFrame:
@@ -81,28 +98,23 @@ def _sign_fix(v: np.ndarray) -> np.ndarray:
     return v
 
 
-def svd_from_gramian(g: np.ndarray, k: int, rel_tol: float = 1e-9) -> tuple[np.ndarray, np.ndarray]:
-    """Singular values (descending, at most k, above rel_tol x largest) and V of A from AᵀA."""
-    if g.size == 0:
-        return np.zeros(0), np.zeros((0, 0))
-    evals, evecs = np.linalg.eigh((g + g.T) / 2.0)
-    order = np.argsort(evals)[::-1]
-    evals, evecs = evals[order], evecs[:, order]
-    s = np.sqrt(np.clip(evals, 0.0, None))
-    if s.size == 0 or s[0] == 0:
-        return np.zeros(0), np.zeros((g.shape[0], 0))
-    keep = [i for i in range(min(k, s.size)) if s[i] > rel_tol * s[0]]
-    return s[keep], _sign_fix(evecs[:, keep])
+def svd_from_factor(r: np.ndarray, k: int, rel_tol: float = 1e-9) -> tuple[np.ndarray, np.ndarray]:
+    """Singular values (descending, at most k, above rel_tol x largest) and V of A from its triangular factor."""
+    if r.size == 0:
+        return np.zeros(0), np.zeros((r.shape[1], 0))
+    _, s, vt = np.linalg.svd(r, full_matrices=False)
+    keep = np.flatnonzero(s > rel_tol * s[0])[:k]
+    return s[keep], _sign_fix(vt[keep].T)
 
 
 def svd(rows: DataFrame, n_cols: int, k: int = 20, values: str = "values") -> tuple[np.ndarray, np.ndarray, DataFrame]:
     """Thin SVD of a tall matrix of dense rows: (s, V, U).
 
-    AᵀA is one distributed aggregate; its eigen-decomposition gives V and s on
-    the Spark driver (n_cols x n_cols only). U = A V S⁻¹ is computed row by row
+    The SVD of the triangular factor (n_cols x n_cols at most) gives V and s on
+    the Spark driver. U = A V S⁻¹ is computed row by row
     with V and s as literals, so it stays distributed and keeps the row keys.
     """
-    s, v = svd_from_gramian(dense_gramian(rows, n_cols, values), k)
+    s, v = svd_from_factor(triangular_factor(rows, n_cols, values), k)
     if s.size == 0:
         empty = rows.sparkSession.createDataFrame([], "row_key long, u array<double>")
         return s, v, empty
@@ -173,7 +185,7 @@ def cur(spark: SparkSession, rows: DataFrame, n_cols: int, n_pick_cols: int = 2,
     for cell in cta_cells:
         cta[cell.pos] = cell.s
     cta = cta.reshape(len(picked_cols), n_cols)
-    u_mat = np.linalg.pinv(ctc) @ cta @ np.linalg.pinv(r) if r.size else np.zeros((len(picked_cols), 0))
+    u_mat = np.linalg.pinv(ctc, rcond=1e-12, hermitian=True) @ cta @ np.linalg.pinv(r) if r.size else np.zeros((len(picked_cols), 0))
     return {"columns": picked_cols, "row_keys": [int(x.row_key) for x in r_rows], "C": c_df, "U": u_mat, "R": r}
 
 

@@ -109,6 +109,17 @@ def test_small_gramian_and_svd(spark):
     assert np.allclose(s, [5.196152, 1.0], atol=1e-6)
 
 
+def test_svd_of_rank_deficient_matrices(spark):
+    rng = np.random.default_rng(5)
+    for _ in range(3):
+        a = rng.normal(size=(200, 19)) @ rng.normal(size=(19, 20))
+        rows = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(a)], "row_key long, values array<double>")
+        s, v = L.svd_from_factor(L.triangular_factor(rows, 20), 20)
+        assert len(s) == 19 and np.allclose(s, np.linalg.svd(a, compute_uv=False)[:19])
+        assert np.allclose(np.linalg.norm(a @ v, axis=0), s)
+    assert L.triangular_factor(rows.limit(0), 20).shape == (0, 20)
+
+
 def test_cur_reconstructs_low_rank(spark):
     base = np.outer(np.arange(1, 31), [1.0, 2.0, 0.5, 3.0])
     rows = spark.createDataFrame([(i, [float(x) for x in base[i]]) for i in range(30)],
