@@ -6,8 +6,6 @@ code generation and never call back into Python.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -114,16 +112,3 @@ def binarize_label(c: str | Column, keep: str = "normal", other: str = "attack")
     """``keep`` for labels starting with ``keep`` (case-sensitive), else ``other``."""
     c = _col(c)
     return F.when(c.isNull(), F.lit(None).cast("string")).when(c.startswith(keep), F.lit(keep)).otherwise(F.lit(other))
-
-
-def map_values(c: str | Column, mapping: Mapping[str, str]) -> Column:
-    """Looks a value up in a small literal map; an unknown value gives NULL."""
-    pairs = []
-    for k, v in mapping.items():
-        pairs += [F.lit(k), F.lit(v)]
-    return F.try_element_at(F.create_map(*pairs), _col(c))
-
-
-def threshold(prob: str | Column, e: float) -> Column:
-    """1.0 when ``prob >= e``, else 0.0 (NULL stays NULL)."""
-    return (_col(prob) >= F.lit(e)).cast("double")

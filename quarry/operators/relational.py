@@ -1,53 +1,12 @@
-"""Relational building blocks: projection, lenient casts, splits, unpivot, ranking."""
+"""Relational building blocks: splits, unpivot, score joins, ranking."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.scalars import parse_decimal
-
-
-def project(df: DataFrame, keep: Sequence[str] | None = None, rename: Mapping[str, str] | None = None,
-            derive: Mapping[str, Column] | None = None) -> DataFrame:
-    """Keeps, renames and derives columns in one projection."""
-    cols = [F.col(c) for c in (keep if keep is not None else df.columns)]
-    rename = rename or {}
-    cols = [c.alias(rename.get(name, name)) for c, name in zip(cols, keep or df.columns)]
-    cols += [expr.alias(name) for name, expr in (derive or {}).items()]
-    return df.select(*cols)
-
-
-def cast_lenient(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Casts columns; a value that does not convert becomes NULL instead of failing.
-
-    Text columns cast to double go through the plain-decimal parser; everything
-    else uses ``try_cast``.
-    """
-    out = []
-    for name in df.columns:
-        if name not in types:
-            out.append(F.col(name))
-        elif types[name] == "double" and dict(df.dtypes)[name] == "string":
-            out.append(parse_decimal(name).alias(name))
-        else:
-            out.append(F.col(name).try_cast(types[name]).alias(name))
-    return df.select(*out)
-
-
-def fill_missing(df: DataFrame, value: float = 0.0, cols: Sequence[str] | None = None) -> DataFrame:
-    """Replaces NULLs of numeric columns with ``value``."""
-    return df.fillna(value, subset=list(cols) if cols else None)
-
-
-def replace_value(df: DataFrame, cols: Sequence[str], old: float, new: float) -> DataFrame:
-    """Repairs an out-of-domain code in the given columns."""
-    return df.select(*[F.when(F.col(c) == old, F.lit(new).cast(t)).otherwise(F.col(c)).alias(c)
-                       if c in cols else F.col(c) for c, t in df.dtypes])
-
 
 def split_by_key(df: DataFrame, key_cols: Sequence[str], fractions: Mapping[str, float], seed: int,
                  part_col: str = "part") -> DataFrame:
@@ -67,18 +26,6 @@ def split_by_key(df: DataFrame, key_cols: Sequence[str], fractions: Mapping[str,
     return df.withColumn(part_col, expr)
 
 
-def add_row_id(df: DataFrame, order_cols: Sequence[str] | None = None, id_col: str = "row_id") -> DataFrame:
-    """Adds a unique long id.
-
-    With ``order_cols`` the id is a dense global position in that order, so it is
-    stable across runs for the same input (see :func:`global_row_number`).
-    Without, it is ``monotonically_increasing_id``, unique but tied to partitioning.
-    """
-    if order_cols:
-        return global_row_number(df, [], [F.col(c).asc_nulls_first() for c in order_cols], id_col, start=0)
-    return df.withColumn(id_col, F.monotonically_increasing_id())
-
-
 def unpivot_slices(df: DataFrame, ids: Sequence[str], value_cols: Sequence[str], slice_of: Sequence[int],
                    slice_col: str = "slice", value_col: str = "value") -> DataFrame:
     """Turns wide columns into (ids..., slice, value) rows, one per column."""
@@ -108,20 +55,6 @@ def join_scores(base: DataFrame, scores: DataFrame, on: str | Sequence[str]) ->
     return base.drop(*clash).join(scores, keys, "inner")
 
 
-def union_all(dfs: Iterable[DataFrame]) -> DataFrame:
-    """Concatenates same-shaped results by column name, keeping duplicates."""
-    return reduce(lambda a, b: a.unionByName(b), dfs)
-
-
-def sort_rows(df: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    return df.orderBy(*keys)
-
-
-def top_n(df: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
-    """First n rows in the given order (planned as a distributed top-k)."""
-    return df.orderBy(*order_by).limit(n)
-
-
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_by: Sequence[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
     """The first k rows of each group by ``order_by``, numbered from 1.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.scalars import split_words
@@ -46,17 +46,13 @@ def top_words(counts: DataFrame, group_cols: Sequence[str], k: int = 100, count_
     return out.withColumn("rank", F.col("rank").cast("int"))
 
 
-def _group_match(left: DataFrame, right: DataFrame, group_cols: Sequence[str]) -> list[Column]:
-    return [left[c].eqNullSafe(right[c]) for c in group_cols]
-
-
 def word_cooccurrence(texts: DataFrame, top: DataFrame, group_cols: Sequence[str], text: str = "text",
                       match: str = "substring") -> DataFrame:
     """Co-occurrence counts of each group's top words over the group's texts.
 
     ``top`` holds (group..., word, rank) with at most k words per group. Each
-    group's words travel as one array to every text of the group through a
-    broadcast join (the array table has one row per group), the words found in
+    group's words travel as one array to every text of the group (the array
+    table has one row per group, so Spark broadcasts it while it is small), the words found in
     the text are picked inside the row, and each text emits at most k*k pairs
     before a partial aggregate. ``match='substring'`` finds a word anywhere in
     the text, ``match='token'`` only as a whole space-separated word. Zero cells
@@ -65,7 +61,6 @@ def word_cooccurrence(texts: DataFrame, top: DataFrame, group_cols: Sequence[str
     lists = top.groupBy(*group_cols).agg(
         F.array_sort(F.collect_list(F.struct(F.col("rank").alias("rank"), F.col("word").alias("word"))))
         .alias("__words"))
-    lists = F.broadcast(lists)
     t = texts.where(F.col(text).isNotNull()).select(*group_cols, text)
     joined = t.alias("t").join(lists.alias("w"), [F.col(f"t.{c}").eqNullSafe(F.col(f"w.{c}")) for c in group_cols])
     if match == "substring":
@@ -91,12 +86,6 @@ def word_cooccurrence(texts: DataFrame, top: DataFrame, group_cols: Sequence[str
                       grid["rank_b"], F.coalesce(counts["n"], F.lit(0)).cast("long").alias("n"))
 
 
-def distinct_words_approx(df: DataFrame, keys: Sequence[str], text: str = "text", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct words per key group."""
-    words = explode_words(df.select(*keys, text), text)
-    return words.groupBy(*keys).agg(F.approx_count_distinct("word", rsd).alias("n_words_approx"))
-
-
 def tokenize(df: DataFrame, text: str, out: str = "tokens") -> DataFrame:
     """Lower-cases and splits at white space (single-spaced text: at each space)."""
     return df.withColumn(out, F.split(F.lower(F.col(text)), r"\s", -1))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import unpivot_slices
-from quarry.session import new_output_dir
+from quarry.session import checkpoint, new_output_dir
 from quarry.sources.sinks import write_text_lines
 from quarry.sources.tables import read_table
 
@@ -60,14 +60,14 @@ def _write_per_platform(spark: SparkSession, result: DataFrame, name: str, out_d
 
 def feedback_popularity_by_hour(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Average hourly popularity (every third slice) per item and platform; lines per platform."""
-    result = average_popularity(_feedback(spark, data_dir), HOURLY)
+    result = checkpoint(average_popularity(_feedback(spark, data_dir), HOURLY))
     _write_per_platform(spark, result, "popularity_by_hour", out_dir)
     return result
 
 
 def feedback_popularity_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Average daily popularity (slices 72 and 144) per item and platform; lines per platform."""
-    result = average_popularity(_feedback(spark, data_dir), DAILY)
+    result = checkpoint(average_popularity(_feedback(spark, data_dir), DAILY))
     _write_per_platform(spark, result, "popularity_by_day", out_dir)
     return result
 

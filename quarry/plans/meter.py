@@ -50,14 +50,14 @@ def meter_load_typed(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def meter_min_max_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Minimum, maximum and count of present values of each main measure; CSV report."""
     result = profile.min_max_count(parsed_main(_readings(spark, data_dir)), MAIN_MEASURES)
-    result = result.select("measure", "min_value", "max_value", "n_values")
+    result = checkpoint(result.select("measure", "min_value", "max_value", "n_values"))
     write_csv_report(result, out_dir or new_output_dir(spark, "meter_min_max_count"), order_by=["measure"])
     return result
 
 
 def meter_mean_stddev(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mean and sample standard deviation of each main measure; CSV report."""
-    result = profile.mean_stddev(parsed_main(_readings(spark, data_dir)), MAIN_MEASURES)
+    result = checkpoint(profile.mean_stddev(parsed_main(_readings(spark, data_dir)), MAIN_MEASURES))
     write_csv_report(result, out_dir or new_output_dir(spark, "meter_mean_stddev"), order_by=["measure"])
     return result
 

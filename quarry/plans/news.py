@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalars import parse_iso_timestamp, time_of_day
 from quarry.operators import text as T
-from quarry.session import new_output_dir
+from quarry.session import checkpoint, new_output_dir
 from quarry.sources.sinks import write_csv_report
 from quarry.sources.tables import read_table
 
@@ -106,7 +106,7 @@ def news_word_cooccurrence(spark: SparkSession, data_dir: str, out_dir: str | No
 
     Each field and topic's matrix is written as CSV, rows in rank order.
     """
-    out = cooccurrence(_news(spark, data_dir), "substring")
+    out = checkpoint(cooccurrence(_news(spark, data_dir), "substring"))
     write_matrices(spark, out, out_dir or new_output_dir(spark, "news_cooccurrence"))
     return out
 

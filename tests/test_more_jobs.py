@@ -1,6 +1,7 @@
 import numpy as np
 from conftest import data_dir
 
+from quarry.operators import profile, relational
 from quarry.plans import conn, news, terms
 
 
@@ -51,3 +52,11 @@ def test_news_report_lists_outputs(spark):
     out = {r.output: r.n_rows for r in news.feedback_news_report(spark, data_dir("sf0.001")).collect()}
     assert set(out) >= {"word_count", "cooccurrence", "popularity_by_hour", "sentiment"}
     assert all(n > 0 for n in out.values())
+
+
+def test_joined_scores_replace_older_ones(spark):
+    base = spark.createDataFrame([(1, 0.1, "a"), (2, 0.2, "b"), (3, 0.3, "c")], "id long, score double, name string")
+    scores = spark.createDataFrame([(1, 0.9), (3, 0.7), (4, 0.5)], "id long, score double")
+    got = relational.join_scores(base, scores, "id")
+    assert sorted((r.id, r.name, r.score) for r in got.collect()) == [(1, "a", 0.9), (3, "c", 0.7)]
+    assert profile.row_count(base).collect()[0].n_rows == 3

@@ -29,8 +29,7 @@ def test_cooccurrence_small_case(spark):
     counts = T.word_count(df.where("text is not null"), ["g"])
     top = T.top_words(counts, ["g"], k=2)
     sub = {(r.word_a, r.word_b): r.n for r in T.word_cooccurrence(df, top, ["g"]).collect()}
-    assert sub == {("a", "a"): 2, ("a", "cat"): 2, ("cat", "a"): 2, ("cat", "cat"): 2} or \
-        sub[("cat", "cat")] == 2
+    assert sub == {("a", "a"): 3, ("a", "cat"): 2, ("cat", "a"): 2, ("cat", "cat"): 2}
     tok = {(r.word_a, r.word_b): r.n for r in T.word_cooccurrence(df, top, ["g"], match="token").collect()}
     assert tok[("cat", "cat")] == 2 and tok[("a", "cat")] == 1
 
