@@ -1,9 +1,9 @@
 """Benchmark questions in documents, found also when their numbers and names were changed.
 
 Texts become templates: numbers, names and units are replaced by typed
-placeholders. Runs of template words are joined by hash; where they meet, the
-replaced values must correspond one to one, as they do when a question is given
-other parameters.
+placeholders. Runs of template words are joined by hash; where they meet, equal
+values that were replaced must have got equal new ones, as they do when a
+question is given other parameters.
 """
 
 from __future__ import annotations
@@ -31,17 +31,17 @@ UNITS = frozenset("""
 TOKEN = re.compile(r"[^\W\d_]+|\d+(?:[.,]\d+)*|[.!?:\n]")
 FILTER_BITS = 1 << 22
 CACHED_WORDS = 300_000
-SHARED = "hash long, at int, slots array<struct<at: int, value: string>>"
+SHARED = "hash long, at int, slots array<struct<at: int, value: string>>, form int, size int"
 
 
-def template(text: str | None) -> tuple[list[str], dict[int, str]]:
+def template(text: str | None, opening: bool = True) -> tuple[list[str], dict[int, str]]:
     """Template words of a text, and the replaced value at each placeholder.
 
     A capitalised word within a sentence is a name, and names in a row are one; a
     word of :data:`UNITS` right after a number is a unit. Other words are
-    lower-cased, marks dropped.
+    lower-cased, marks dropped. ``opening`` tells whether the text begins a sentence.
     """
-    words, slots, opening = [], {}, True
+    words, slots = [], {}
     for token in TOKEN.findall(text or ""):
         if token.islower():
             kind = UNIT if token in UNITS and words and words[-1] is NUMBER else None
@@ -84,9 +84,11 @@ def window_hashes(words: list[str], known: _Hashes, window: int = WINDOW) -> np.
 
 
 def template_windows(texts: DataFrame, id_col: str, text_col: str = "text", window: int = WINDOW,
-                     passing: bytes | None = None) -> DataFrame:
-    """``id_col, hash, at, slots`` for the windows of every text; ``at`` is the place of the first word.
+                     passing: bytes | None = None, forms: int = 1) -> DataFrame:
+    """``id_col, hash, at, slots, form, size`` for the windows of every text; ``at`` is the place of the first word.
 
+    With two ``forms``, form 1 is the text as it reads when pasted into a sentence,
+    where its first word may be a name. ``size`` is the number of words in windows.
     ``passing`` is a bitmap over hashes: windows whose bit is 0 are left out.
     Windows that hold fewer than three plain words say too little and are never made.
     """
@@ -96,9 +98,10 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str = "text", wind
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Hashes()
         for batch in batches:
-            row, hashes, places, values = [], [], [], []
-            for i, text in enumerate(batch.column(1)):
-                words, slots = template(text.as_py())
+            row, hashes, places, values, form, size = [], [], [], [], [], []
+            for i, n in ((i, n) for i in range(batch.num_rows) for n in range(forms)):
+                words, slots = template(batch.column(1)[i].as_py(), opening=n == 0)
+                before, covered = len(row), set()
                 found = window_hashes(words, known, window)
                 at = np.arange(len(found))
                 if bits is not None:
@@ -111,9 +114,13 @@ def template_windows(texts: DataFrame, id_col: str, text_col: str = "text", wind
                         hashes.append(found[k])
                         places.append(k)
                         values.append(inside)
+                        covered.update(range(k, min(k + window, len(words))))
+                form += [n] * (len(row) - before)
+                size += [len(covered)] * (len(row) - before)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row, pa.int64())), pa.array(np.array(hashes, np.uint64).view(np.int64)),
-                 pa.array(places, pa.int32()), pa.array(values, slot)], names=[id_col, "hash", "at", "slots"])
+                 pa.array(places, pa.int32()), pa.array(values, slot), pa.array(form, pa.int32()),
+                 pa.array(size, pa.int32())], names=[id_col, "hash", "at", "slots", "form", "size"])
 
     kind = texts.select(id_col).schema[0].dataType.simpleString()
     return texts.select(id_col, text_col).mapInArrow(run, f"`{id_col}` {kind}, {SHARED}")
@@ -127,34 +134,70 @@ def hash_bitmap(windows: DataFrame) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
+def copied_words(places: list[int], slots: list[dict], window: int, least_words: int) -> tuple[int, int]:
+    """How many words at these ``places`` are copied, and how many values differ in them.
+
+    Each run of touching windows is judged by itself. It counts if equal values
+    that changed have all become the same one; otherwise only its stretches of
+    ``least_words`` or more between changed values do. A name at the edge of a run
+    may go on outside it, so values there contradict nothing.
+    """
+    words, changed, places = 0, set(), sorted(places)
+    breaks = [0, *(n for n in range(1, len(places)) if places[n] > places[n - 1] + window), len(places)]
+    for first, after in zip(breaks, breaks[1:]):
+        start, end = places[first], places[after - 1] + window
+        differ = {}
+        for s in slots:
+            old, new = s["old"], s["new"]
+            goes_on = (s["at"] == start and f" {new}".endswith(f" {old}")
+                       or s["at"] == end - 1 and f"{new} ".startswith(f"{old} "))
+            if start <= s["at"] < end and old != new and not goes_on:
+                differ[s["at"]] = (old, new)
+        inner = {at: pair for at, pair in differ.items() if start < at < end - 1}
+        if len(set(inner.values())) == len({old for old, _ in inner.values()}):
+            words += end - start
+            changed.update(differ.values())
+        else:
+            cuts = [start - 1, *sorted(inner), end]
+            kept = [(a, b) for a, b in zip(cuts, cuts[1:]) if b - a - 1 >= least_words]
+            words += sum(b - a - 1 for a, b in kept)
+            changed.update(pair for at, pair in differ.items() if any(a < at < b for a, b in kept))
+    return words, len(changed)
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  window: int = WINDOW, least_words: int = LEAST_WORDS) -> DataFrame:
     """``id_col, item_id, words, item_words, changed`` for each document that holds a benchmark text.
 
-    A document holds one if, at one place, windows in common cover ``least_words``
-    template words of it (or all, if it has fewer) and the values at the
-    placeholders correspond one to one. ``changed`` is the number of values that
-    differ. Null and empty texts hold nothing; repeated rows count as one.
+    A document holds one if, at one place, ``least_words`` template words of it (or
+    all, if it has fewer) are copied as :func:`copied_words` counts them.
+    ``changed`` is the number of values that differ. Null and empty texts hold
+    nothing; repeated rows count as one.
     """
     items = benchmark.select("item_id", F.col(text_col).alias("text"))
-    theirs = template_windows(items, "item_id", window=window)
-    sizes = theirs.groupBy("item_id").agg((F.max("at") + 1).alias("windows"))
+    theirs = template_windows(items, "item_id", window=window, forms=2)
     ours = template_windows(docs, id_col, text_col, window, hash_bitmap(theirs))
     shift = (F.col("d.at") - F.col("b.at")).alias("shift")
     met = ours.alias("d").join(theirs.alias("b"), F.col("d.hash") == F.col("b.hash")).select(
-        F.col(f"d.{id_col}").alias(id_col), "b.item_id", shift, F.col("b.at").alias("at"),
-        F.arrays_zip(F.col("b.slots.value").alias("old"), F.col("d.slots.value").alias("new")).alias("pairs"))
-    places = met.groupBy(id_col, "item_id", "shift").agg(
-        F.array_sort(F.collect_set("at")).alias("at"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-    steps = F.transform("at", lambda a, i: F.when(i == 0, F.lit(window)).otherwise(
-        F.least(F.lit(window), a - F.element_at("at", i))))
-    fits = ((F.size(F.array_distinct("pairs.old")) == F.size("pairs"))
-            & (F.size(F.array_distinct("pairs.new")) == F.size("pairs")))
-    held = (places.where(fits).withColumn("words", F.aggregate(steps, F.lit(0), lambda a, x: a + x))
-            .join(sizes, "item_id").withColumn("item_words", F.col("windows") + (window - 1))
-            .where(F.col("words") >= F.least(F.lit(least_words), F.col("item_words"))))
-    changed = F.size(F.filter("pairs", lambda p: p.old != p.new))
-    best = F.max(F.struct("words", (-changed).alias("kept"), "item_words")).alias("best")
+        F.col(f"d.{id_col}").alias(id_col), "b.item_id", "b.form", "b.size", shift, F.col("b.at").alias("at"),
+        F.arrays_zip(F.col("b.slots.at").alias("at"), F.col("b.slots.value").alias("old"),
+                     F.col("d.slots.value").alias("new")).alias("slots"))
+    places = met.groupBy(id_col, "item_id", "form", "size", "shift").agg(
+        F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [copied_words(at, slots, min(window, size), least_words)
+                     for size, at, slots in zip(*(batch.column(c).to_pylist() for c in ("size", "at", "slots")))]
+            words, changed = np.array(found, np.int32).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(words), batch.column("size"), pa.array(changed)],
+                names=[id_col, "item_id", "words", "item_words", "changed"])
+
+    kinds = [f"`{c}` {places.schema[c].dataType.simpleString()}" for c in (id_col, "item_id")]
+    held = places.mapInArrow(judge, ", ".join([*kinds, "words int, item_words int, changed int"])).where(
+        F.col("words") >= F.least(F.lit(least_words), F.col("item_words")))
+    best = F.max(F.struct("words", (-F.col("changed")).alias("kept"), "item_words")).alias("best")
     return held.groupBy(id_col, "item_id").agg(best).select(
         id_col, "item_id", "best.words", "best.item_words", (-F.col("best.kept")).alias("changed"))
 
