@@ -3,7 +3,8 @@
 Documents with equal text are linked. Each document starts on a shard of its own
 hash; in every round the members of a group move to the shard that already holds
 most of them, as far as that shard has room. Documents without links then fill
-the shards to counts that differ by one at most.
+the shards to counts that differ by one at most; where there are too few of
+them, the smallest groups move on, whole but for one at each border.
 """
 
 from __future__ import annotations
@@ -24,30 +25,45 @@ def _share(*cols) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(1 << 30)) / float(1 << 30)
 
 
+def accepted_parts(moves: dict[tuple[int, int], int], room: int, shards: int) -> list[float]:
+    """The largest part of the rows asking for each shard that leaves none with more than ``room``.
+
+    ``moves`` counts rows by the shard they are on and the one they ask for. Rows
+    that leave make room for others at once, so full shards can swap.
+    """
+    held = [sum(n for (a, _), n in moves.items() if a == s) for s in range(shards)]
+    asked = [sum(n for (a, b), n in moves.items() if a != b == s) for s in range(shards)]
+    parts = [1.0] * shards
+    for _ in range(100):
+        left = [sum(n * parts[b] for (a, b), n in moves.items() if a == s != b) for s in range(shards)]
+        parts = [min(1.0, max(0.0, room - h + out) / n) if n else 1.0 for h, out, n in zip(held, left, asked)]
+    return parts
+
+
 def propagate(linked: DataFrame, room: int, shards: int, rounds: int = ROUNDS) -> DataFrame:
-    """Moves the rows of ``linked`` (with ``link``, ``item`` and ``shard``) towards their group's shard.
+    """Brings each group of ``linked`` (with ``link``, ``item`` and ``shard``) together; adds its size as ``members``.
 
-    ``room`` is how many linked rows a shard may hold. Of the moves asked for,
-    a shard accepts the part that fits, whole groups first come by their hash; a
-    round without moves ends the search. Only counts for each shard reach Spark's
-    driver.
+    ``room`` is how many linked rows a shard should hold. Of the moves asked for,
+    a shard accepts the part that fits, whole groups chosen by their hash. When a
+    round no longer helps, or after the last, groups that are still split gather
+    where most of their rows are, even if that shard is full. Only counts for
+    pairs of shards reach Spark's driver.
     """
-    for n in range(rounds):
+    before = float("inf")
+    for n in range(rounds + 1):
         votes = linked.groupBy("link", "shard").agg(F.count("*").alias("n"))
-        home = votes.groupBy("link").agg(F.max_by("shard", F.struct("n", F.xxhash64("link", "shard"))).alias("home"))
+        home = votes.groupBy("link").agg(F.max_by("shard", F.struct("n", F.xxhash64("link", "shard"))).alias("home"),
+                                         F.sum("n").alias("members"))
         wishes = linked.join(home, "link")
-        held, asked = [0] * shards, [0] * shards
-        for shard, to, rows in wishes.groupBy("shard", "home").agg(F.count("*")).collect():
-            held[shard] += rows
-            if shard != to:
-                asked[to] += rows
-        if not any(asked):
+        moves = {(a, b): rows for a, b, rows in wishes.groupBy("shard", "home").agg(F.count("*")).collect()}
+        away = sum(rows for (a, b), rows in moves.items() if a != b)
+        if n == rounds or not 0 < away < before:
             break
-        part = F.element_at(F.array(*[F.lit(min(1.0, max(0, room - h) / a) if a else 1.0)
-                                      for h, a in zip(held, asked)]), F.col("home") + 1)
+        before = away
+        part = F.element_at(F.array(*map(F.lit, accepted_parts(moves, room, shards))), F.col("home") + 1)
         moved = F.when(_share("link", F.lit(n)) < part, F.col("home")).otherwise(F.col("shard"))
-        linked = checkpoint(wishes.withColumn("shard", moved).drop("home"))
-    return linked
+        linked = checkpoint(wishes.withColumn("shard", moved).drop("home", "members"))
+    return wishes.withColumn("shard", F.col("home")).drop("home")
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -74,9 +90,10 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS, text_col: str = "text
     linked = rows.where("copies > 1").select(
         *kept, F.xxhash64("link", F.floor(_share("item") * parts)).alias("link"), start)
     placed = propagate(checkpoint(linked), min(quota), shards)
-    alone = rows.where("copies is null").select(*kept, F.lit(None).cast("long").alias("link"), start)
-    # Members of groups come first in a shard, so what exceeds its quota is documents without links where possible.
-    order = [F.col("link").asc_nulls_last(), F.col("item").asc()]
+    alone = rows.where("copies is null").select(*kept, F.lit(None).cast("long").alias("link"), start,
+                                               F.lit(None).cast("long").alias("members"))
+    # Large groups come first in a shard, so what exceeds its quota is documents without links, then small groups.
+    order = [F.col("members").desc_nulls_last(), F.col("link").asc(), F.col("item").asc()]
     ranked = checkpoint(global_row_number(placed.select(alone.columns).union(alone), ["shard"], order, "slot", start=0))
     held = dict(ranked.groupBy("shard").agg(F.count("*")).collect())
     surplus = F.lit(0).cast("long")

@@ -28,6 +28,18 @@ def test_balance_and_cohesion(spark, hot):
     assert len(split) <= 6, len(split)
 
 
+@pytest.mark.parametrize("copies", [2, 10])
+def test_every_text_has_copies(spark, copies):
+    docs = spark.range(4000).selectExpr("id AS doc_id", f"concat('text ', id div {copies}) AS text")
+    got = shard_documents(docs).collect()
+    assert set(Counter(r.shard for r in got).values()) == {500}
+    assert len({(r.shard, r.slot) for r in got}) == 4000
+    where = defaultdict(set)
+    for r in got:
+        where[r.doc_id // copies].add(r.shard)
+    assert sum(len(s) > 1 for s in where.values()) <= 16
+
+
 def test_few_rows(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "doc_id long, text string")
     assert sorted(r.slot for r in shard_documents(docs).collect()) == [0, 0, 0]
