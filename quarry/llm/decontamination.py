@@ -22,6 +22,8 @@ from quarry.sources.tables import read_table
 WINDOW = 8
 LEAST_WORDS = 13
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+#: The form of a text that is compared by its exact words.
+EXACT = 2
 #: Units that may follow a number.
 UNITS = frozenset("""
     mm cm m km in ft yd mi mg g kg lb oz ml l gal s sec min h hr hrs ms
@@ -83,40 +85,58 @@ def window_hashes(words: list[str], known: _Hashes, window: int = WINDOW) -> np.
     return out
 
 
+def exact_words(text: str | None) -> list[str]:
+    """All words of a text in lower case, marked so that they never equal template words."""
+    return ["=" + token.lower() for token in TOKEN.findall(text or "") if token.isalpha() or token[0].isdigit()]
+
+
 def template_windows(texts: DataFrame, id_col: str, text_col: str = "text", window: int = WINDOW,
-                     passing: bytes | None = None, forms: int = 1) -> DataFrame:
+                     passing: bytes | None = None, runs: list[tuple[int, int]] | None = None) -> DataFrame:
     """``id_col, hash, at, slots, form, size`` for the windows of every text; ``at`` is the place of the first word.
 
-    With two ``forms``, form 1 is the text as it reads when pasted into a sentence,
-    where its first word may be a name. ``size`` is the number of words in windows.
-    ``passing`` is a bitmap over hashes: windows whose bit is 0 are left out.
-    Windows that hold fewer than three plain words say too little and are never made.
+    Form 0 is the template of the text, form 1 that of the text pasted into a
+    sentence, where its first word may be a name. Windows of these with fewer than
+    three plain words say too little and are left out; texts that have such
+    windows also get form 2, their exact words. A text shorter than ``window`` is
+    one window. ``size`` is the number of words in windows.
+
+    ``runs`` asks for windows of the given forms and lengths only. ``passing`` is a
+    bitmap over hashes: windows whose bit is 0 are left out.
     """
     bits = None if passing is None else np.frombuffer(passing, np.uint8)
     slot = pa.list_(pa.struct([("at", pa.int32()), ("value", pa.string())]))
+    forms = (0, 1, EXACT) if runs is None else sorted({form for form, _ in runs})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Hashes()
         for batch in batches:
             row, hashes, places, values, form, size = [], [], [], [], [], []
-            for i, n in ((i, n) for i in range(batch.num_rows) for n in range(forms)):
-                words, slots = template(batch.column(1)[i].as_py(), opening=n == 0)
-                before, covered = len(row), set()
-                found = window_hashes(words, known, window)
-                at = np.arange(len(found))
-                if bits is not None:
-                    b = found % np.uint64(FILTER_BITS)
-                    at = np.flatnonzero(bits[b >> np.uint64(3)] >> (b & np.uint64(7)).astype(np.uint8) & 1)
-                for k in at.tolist():
-                    inside = [{"at": j, "value": slots[j]} for j in range(k, min(k + window, len(words))) if j in slots]
-                    if min(window, len(words)) - len(inside) >= 3:
-                        row.append(i)
-                        hashes.append(found[k])
-                        places.append(k)
-                        values.append(inside)
-                        covered.update(range(k, min(k + window, len(words))))
-                form += [n] * (len(row) - before)
-                size += [len(covered)] * (len(row) - before)
+            for i, text in enumerate(batch.column(1)):
+                text, unclear = text.as_py(), False
+                for n in forms:
+                    if n == EXACT and runs is None and not unclear:
+                        continue
+                    words, slots = (exact_words(text), {}) if n == EXACT else template(text, opening=n == 0)
+                    before, covered = len(row), set()
+                    lengths = [min(window, len(words))] if runs is None else [k for f, k in runs if f == n]
+                    for length in (k for k in lengths if 0 < k <= len(words)):
+                        found = window_hashes(words, known, length)
+                        at = np.arange(len(found))
+                        if bits is not None:
+                            b = found % np.uint64(FILTER_BITS)
+                            at = np.flatnonzero(bits[b >> np.uint64(3)] >> (b & np.uint64(7)).astype(np.uint8) & 1)
+                        for k in at.tolist():
+                            inside = [{"at": j, "value": slots[j]} for j in range(k, k + length) if j in slots]
+                            if n != EXACT and length - len(inside) < 3:
+                                unclear = True
+                                continue
+                            row.append(i)
+                            hashes.append(found[k])
+                            places.append(k)
+                            values.append(inside)
+                            covered.update(range(k, k + length))
+                    form += [n] * (len(row) - before)
+                    size += [len(covered)] * (len(row) - before)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row, pa.int64())), pa.array(np.array(hashes, np.uint64).view(np.int64)),
                  pa.array(places, pa.int32()), pa.array(values, slot), pa.array(form, pa.int32()),
@@ -170,13 +190,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """``id_col, item_id, words, item_words, changed`` for each document that holds a benchmark text.
 
     A document holds one if, at one place, ``least_words`` template words of it (or
-    all, if it has fewer) are copied as :func:`copied_words` counts them.
+    all, if it has fewer) are copied as :func:`copied_words` counts them. Texts that
+    are mostly numbers and names are compared by their exact words.
     ``changed`` is the number of values that differ. Null and empty texts hold
     nothing; repeated rows count as one.
     """
     items = benchmark.select("item_id", F.col(text_col).alias("text"))
-    theirs = template_windows(items, "item_id", window=window, forms=2)
-    ours = template_windows(docs, id_col, text_col, window, hash_bitmap(theirs))
+    theirs = template_windows(items, "item_id", window=window)
+    form = F.when(F.col("form") == EXACT, EXACT).otherwise(0)
+    runs = [tuple(r) for r in theirs.select(form, F.least("size", F.lit(window))).distinct().collect()]
+    ours = template_windows(docs, id_col, text_col, window, hash_bitmap(theirs), runs)
     shift = (F.col("d.at") - F.col("b.at")).alias("shift")
     met = ours.alias("d").join(theirs.alias("b"), F.col("d.hash") == F.col("b.hash")).select(
         F.col(f"d.{id_col}").alias(id_col), "b.item_id", "b.form", "b.size", shift, F.col("b.at").alias("at"),

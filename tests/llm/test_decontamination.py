@@ -37,11 +37,12 @@ def test_planted_questions(spark):
 def test_values_that_coincide_or_differ_once(spark):
     pears = ("Anna Smith has 3 apples and 5 pears in the basket and gives 3 apples to a friend "
              "before Anna Smith eats one of the pears")
-    long = "we count 7 red boats and 7 blue boats " + "that lie in the harbour all through the long and quiet winter nights"
+    long = ("we count 7 red boats and 7 blue boats "
+            "that lie in the harbour all through the long and quiet winter nights")
     texts = {1: pears.replace("3", "4").replace("5", "4"),  # two values became one
              2: "yesterday " + pears + " again",  # the first name is cut where the item begins
              3: pears.replace("gives 3", "gives 8"),  # one of two equal numbers differs
-             4: long.replace("7 red", "8 red").replace("7 blue", "9 blue"),  # contradicting numbers before an exact copy
+             4: long.replace("7 red", "8 red").replace("7 blue", "9 blue"),  # then an exact copy
              5: "said Old " + pears + " Then",
              6: pears.replace("has 3", "has 8").replace("gives 3", "gives 9")}  # equal numbers became two
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
@@ -50,6 +51,15 @@ def test_values_that_coincide_or_differ_once(spark):
     assert got == {(1, 1): 2, (2, 1): 0, (3, 1): 1, (4, 2): 0, (5, 1): 0}
 
 
+def test_short_items_and_items_of_numbers(spark):
+    items = {1: "Which river crosses Vienna?", 2: "Add 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17", 3: "Anna Berg 12"}
+    texts = {i: f"{FILLER}{text} {FILLER}" for i, text in items.items()}
+    texts |= {4: FILLER + "which river crosses", 5: FILLER + items[2].replace("10", "20"), 6: FILLER + "Anna Berg 13"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    bench = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated(docs, bench).collect()} == {(1, 1), (2, 2), (3, 3)}
+
+
 def test_real_tables(spark):
     def plain(text):
         return " ".join(re.findall(r"\w+", text.lower()))
