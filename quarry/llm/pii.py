@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.samples import share
@@ -341,10 +341,15 @@ def mask_personal_data(docs: DataFrame, model: SpanModel, text_col: str = "text"
     return docs.mapInArrow(run, docs.schema)
 
 
+def _count(kind: str) -> Column:
+    """Number of pattern spans of one kind."""
+    return F.size(F.filter("base", lambda span: span.startswith(f"{kind}:"))).cast("long")
+
+
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     docs = read_table(spark, data_dir, "documents")
     found = find_personal_data(docs, fit_spans(labelled_windows(docs)))
-    counts = [F.size(F.filter("base", lambda s, k=k: s.startswith(k))).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [_count(kind).alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(F.array_join("base", ","), 256).alias("base_sha256"),
                         F.array_join("spans", ",").alias("spans"))

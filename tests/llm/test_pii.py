@@ -5,13 +5,15 @@ All personal data here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
 
-from quarry.llm.pii import (SpanModel, all_spans, find_personal_data, fit_spans, labelled_windows, luhn,
-                            mask_personal_data, pattern_spans, windows_of, WINDOW)
+from quarry.llm.pii import (KINDS, WINDOW, SpanModel, all_spans, document_personal_data, find_personal_data,
+                            fit_spans, labelled_windows, luhn, mask_personal_data, pattern_spans, windows_of)
 
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
 OTHERS = {"ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
@@ -100,3 +102,22 @@ def test_long_stretch_of_digits():
     text = "7 " * 300 + "mail me: ann12@mail3.example.com"
     base, spans = next(all_spans([text], SpanModel.fresh()))
     assert (len(text) - 23, len(text), "email") in base and set(base) <= set(spans)
+
+
+def test_document_table_matches_plain_expressions(spark, scratch):
+    rng = random.Random(5)
+    texts = [None, "", "nobody here", *sentences(rng, 400), " and ".join(sentences(rng, 60))]
+    rows = [(i, t) for i, t in enumerate(texts)]
+    folder = f"{scratch}/personal"
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    found = {r.doc_id: r for r in document_personal_data(spark, folder).collect()}
+    assert len(found) == len(rows)
+    totals = Counter()
+    for i, text in rows:
+        base = [f"{k}:{s}:{e}" for s, e, k in plain_spans(text or "")]
+        counts = Counter(b.split(":")[0] for b in base)
+        assert [found[i][f"n_{k}"] for k in KINDS] == [counts[k] for k in KINDS]
+        assert found[i].base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
+        assert set(base) <= set(found[i].spans.split(","))
+        totals += counts
+    assert min(totals[k] for k in KINDS) > 20
