@@ -7,8 +7,8 @@ counted; Spark's ROLLUP over the columns then adds them up to the counts of all
 shorter beginnings, and of the whole language.
 
 Most windows of a large corpus are unique, and would all be shuffled. A phrase
-can't be frequent if a pair of neighbouring words in it is not, so pairs are
-counted first, by hash. Windows are also padded from the first rare pair on, which
+can't be frequent if two or three neighbouring words in it are not, so these are
+counted first, by hash. Windows are also padded from the first rare run on, which
 changes no count that reaches the threshold.
 """
 
@@ -33,8 +33,8 @@ FIRST = 2000
 SCALE = 2_000_000
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 SPACES = b" \t"
-#: Bits of the table of frequent pairs: 16 MB, whatever the size of the corpus.
-PAIR_BITS = 27
+#: Bits of a table of frequent runs: 16 MB, whatever the size of the corpus.
+TABLE_BITS = 27
 BLOCK_BITS = 17
 TEXT_BYTES = 1 << 22
 KIND = np.zeros(256, np.uint8)
@@ -69,44 +69,54 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Di
         yield lang, *words_of(texts)
 
 
-def _pair_hashes(lang: str, words: pa.DictionaryArray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word but the last, whether the next one is in its piece, and the hash of both."""
+def _runs(lang: str, words: pa.DictionaryArray, piece: np.ndarray, longest: int,
+          often: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of 2, 3 ... ``longest`` words: which starts can be frequent, and the hashes of all.
+
+    ``often`` has the tables of frequent runs known so far, those of two words first.
+    """
     own = np.array([xxhash.xxh3_64_intdigest(w.as_buffer()) for w in words.dictionary], np.uint64)
     own = own[words.indices.to_numpy()]
-    seed = np.uint64(xxhash.xxh3_64_intdigest(lang) | 1)
-    mixed = (own[:-1] * seed + own[1:]) * np.uint64(0x9E3779B97F4A7C15)
-    return piece[:-1] == piece[1:], mixed ^ (mixed >> np.uint64(32))
+    mixed, open_ = own ^ np.uint64(xxhash.xxh3_64_intdigest(lang)), np.ones(len(own), bool)
+    for size in range(2, min(longest, len(own)) + 1):
+        mixed = (mixed[:-1] * np.uint64(0xD6E8FEB86659FD93) + own[size - 1:]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+        open_ = open_[:-1] & open_[1:] & (piece[:len(mixed)] == piece[size - 1:])
+        if size - 2 < len(often):
+            bit = mixed >> np.uint64(64 - TABLE_BITS)
+            open_ &= (often[size - 2][bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8) & 128) > 0
+        yield open_, mixed
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> np.ndarray:
-    """A packed table of bits, set at the hash of every pair of neighbouring words found ``least`` times.
+def frequent_runs(texts: DataFrame, least: int, size: int, often: list[np.ndarray]) -> np.ndarray:
+    """A packed table of bits, set at the hash of every run of ``size`` words found ``least`` times.
 
-    A rare pair can meet a set bit, a frequent one never misses its own.
+    A rare run can meet a set bit, a frequent one never misses its own.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, words, piece in _by_language(batches):
-            if len(words) > 1:
-                joined, pair = _pair_hashes(lang, words, piece)
-                pair, n = np.unique(pair[joined], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(n)], names=["pair", "n"])
+            for k, (open_, run) in enumerate(_runs(lang, words, piece, size, often), 2):
+                if k == size:
+                    run, n = np.unique(run[open_], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), pa.array(n)], names=["run", "n"])
 
     def pack(block: pd.DataFrame) -> pd.DataFrame:
         bits = np.zeros(1 << BLOCK_BITS, np.uint8)
         bits[block["bit"]] = 1
         return pd.DataFrame({"block": block["block"][:1], "bits": [np.packbits(bits).tobytes()]})
 
-    often = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    place = F.shiftrightunsigned("pair", 64 - PAIR_BITS)
-    blocks = (often.select(F.shiftright(place, BLOCK_BITS).alias("block"),
+    found = texts.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    place = F.shiftrightunsigned("run", 64 - TABLE_BITS)
+    blocks = (found.select(F.shiftright(place, BLOCK_BITS).alias("block"),
                            place.bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).alias("bit")).distinct()
               .groupBy("block").applyInPandas(pack, "block long, bits binary"))
-    table = np.zeros(((1 << PAIR_BITS - BLOCK_BITS), (1 << BLOCK_BITS) // 8), np.uint8)
+    table = np.zeros((1 << TABLE_BITS - BLOCK_BITS, (1 << BLOCK_BITS) // 8), np.uint8)
     for row in blocks.toLocalIterator():
         table[row.block] = np.frombuffer(row.bits, np.uint8)
     return table.reshape(-1)
 
 
-def windows(texts: DataFrame, pairs: np.ndarray, longest: int) -> DataFrame:
+def windows(texts: DataFrame, often: list[np.ndarray], longest: int) -> DataFrame:
     """``lang``, ``w1`` and the words that follow it, and ``n``; columns after the end of a window are empty."""
     names = [f"w{i + 1}" for i in range(longest)]
 
@@ -114,14 +124,10 @@ def windows(texts: DataFrame, pairs: np.ndarray, longest: int) -> DataFrame:
         for lang, words, piece in _by_language(batches):
             if not len(words):
                 continue
-            joined, pair = _pair_hashes(lang, words, piece)
-            bit = pair >> np.uint64(64 - PAIR_BITS)
-            on = joined & ((pairs[bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8) & 128) > 0)
             code = words.indices.to_numpy().astype(np.int64) + 1
             lead = np.zeros((longest, len(code)), np.int64)
-            lead[0], open_ = code, np.ones(len(code), bool)
-            for k in range(1, min(longest, len(code))):
-                open_ = open_[:-1] & on[k - 1:]
+            lead[0] = code
+            for k, (open_, _) in enumerate(_runs(lang, words, piece, longest, often), 1):
                 lead[k, :len(open_)] = np.where(open_, code[k:], 0)
             size, key = len(words.dictionary) + 1, lead[0]
             for column in lead[1:]:
@@ -146,7 +152,10 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, t
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"),
                         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
     names = [f"w{i + 1}" for i in range(longest)]
-    counted = windows(texts, frequent_pairs(texts, least), longest).groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    often: list[np.ndarray] = []
+    for size in range(2, longest):
+        often.append(frequent_runs(texts, least, size, often))
+    counted = windows(texts, often, longest).groupBy("lang", *names).agg(F.sum("n").alias("n"))
     sums = counted.rollup("lang", *names).agg(F.sum("n").alias("f"), F.grouping_id().alias("rolled"))
     size = F.lit(longest) - F.length(F.bin("rolled")) * (F.col("rolled") > 0).cast("int")
     last = F.element_at(F.array(F.lit("-"), *names), F.col("size") + 1)
