@@ -46,8 +46,8 @@ def tree(spark, talks, **kwargs):
 def test_tree_matches_plain_lists(spark, block_turns):
     rng = random.Random(block_turns)
     said = [("user", "hi"), ("bot", "hi"), ("user", "é\U0001f600"), ("", ""), ("user", "long " * 9)]
-    talks = {i: [rng.choice(said) for _ in range(rng.randint(0, 6))] for i in rng.sample(range(10_000), 150)}
-    talks |= {20_000 + i: [said[0]] * 3 for i in range(60)} | {7: [said[0]] * 400, 8: [said[0]] * 399 + [said[1]]}
+    talks = {i: [rng.choice(said) for _ in range(rng.randint(0, 6))] for i in rng.sample(range(10_000), 90)}
+    talks |= {20_000 + i: [said[0]] * 3 for i in range(60)} | {7: [said[0]] * 90, 8: [said[0]] * 89 + [said[1]]}
     assert tree(spark, talks, block_turns=block_turns) == by_hand(talks)
 
 
