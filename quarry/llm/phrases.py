@@ -17,12 +17,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.bits import BITS, byte_table, has_bit
 from quarry.session import checkpoint
 from quarry.sources.tables import read_table
 
@@ -33,9 +33,6 @@ FIRST = 2000
 SCALE = 2_000_000
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 SPACES = b" \t"
-#: Bits of a table of frequent runs: 16 MB, whatever the size of the corpus.
-TABLE_BITS = 27
-BLOCK_BITS = 17
 TEXT_BYTES = 1 << 22
 KIND = np.zeros(256, np.uint8)
 KIND[list(SPACES)], KIND[list(PIECE_ENDS)] = 1, 2
@@ -83,8 +80,7 @@ def _runs(lang: str, words: pa.DictionaryArray, piece: np.ndarray, longest: int,
         mixed ^= mixed >> np.uint64(32)
         open_ = open_[:-1] & open_[1:] & (piece[:len(mixed)] == piece[size - 1:])
         if size - 2 < len(often):
-            bit = mixed >> np.uint64(64 - TABLE_BITS)
-            open_ &= (often[size - 2][bit >> np.uint64(3)] << (bit & np.uint64(7)).astype(np.uint8) & 128) > 0
+            open_ &= has_bit(often[size - 2], mixed)
         yield open_, mixed
 
 
@@ -100,20 +96,8 @@ def frequent_runs(texts: DataFrame, least: int, size: int, often: list[np.ndarra
                     run, n = np.unique(run[open_], return_counts=True)
                     yield pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), pa.array(n)], names=["run", "n"])
 
-    def pack(block: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(1 << BLOCK_BITS, np.uint8)
-        bits[block["bit"]] = 1
-        return pd.DataFrame({"block": block["block"][:1], "bits": [np.packbits(bits).tobytes()]})
-
     found = texts.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    place = F.shiftrightunsigned("run", 64 - TABLE_BITS)
-    blocks = (found.select(F.shiftright(place, BLOCK_BITS).alias("block"),
-                           place.bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).alias("bit")).distinct()
-              .groupBy("block").applyInPandas(pack, "block long, bits binary"))
-    table = np.zeros((1 << TABLE_BITS - BLOCK_BITS, (1 << BLOCK_BITS) // 8), np.uint8)
-    for row in blocks.toLocalIterator():
-        table[row.block] = np.frombuffer(row.bits, np.uint8)
-    return table.reshape(-1)
+    return byte_table(found.select(F.col("run").alias("hash")), BITS, packed=True)
 
 
 def windows(texts: DataFrame, often: list[np.ndarray], longest: int) -> DataFrame:
