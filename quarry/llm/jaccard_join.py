@@ -10,9 +10,10 @@ shingles, so they also share some among the first few of any common order:
    grows with the square of the set. Large sets enter one inverted list for each of
    their first shingles, which are longer. The boundary is where listing pairs
    starts to cost more than the longer lists.
-3. Sets that meet are compared in full inside the task that holds their list. Lists
-   with the same members are compared once. A list may hold thousands of near copies,
-   so a task follows links from set to set and looks only at those not reached yet.
+3. Sets that meet, directly or over others, form a family, and a task compares the sets
+   of a family in full. There may be thousands of near copies, so it follows links from
+   set to set and looks only at those not reached yet. Families too large for a task
+   are compared list by list, and the longest lists in blocks.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ WORDS = 5
 PERCENT = 80
 #: Largest set that may be treated as small.
 SMALL = 200
-#: Sets of one inverted list that a task compares at once; longer lists are dealt out in blocks.
-LIST_SETS = 4000
+#: Sets that a task compares at once.
+TASK_SETS = 4000
 LEVEL_BITS = 24
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -79,31 +80,32 @@ def marks(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _open_sets(docs: DataFrame, found: DataFrame, words: int, percent: int) -> DataFrame:
-    """``node, high, low, n, shingles`` of each distinct set that may have a partner."""
+    """``node, high, low, n, shingles`` of each distinct set that may have a partner, and perhaps of some others.
+
+    ``node`` is the hash of one of its rows.
+    """
     once = (found.select("low", F.explode("some").alias("shingle")).groupBy("shingle")
             .agg(F.min("low").alias("low"), F.max("low").alias("other")).where("low = other")
             .groupBy("low").agg(F.count("*").alias("once")))
     least = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / 20))
     sets = found.where("n > 0").groupBy("high", "low").agg(
         F.first("n").alias("n"), F.first(F.size("some")).alias("looked"), F.min("row").alias("row"))
-    kept = checkpoint(sets.join(once, "low", "left").where(F.col("looked") - F.coalesce("once", F.lit(0)) >= least)
-                      .select(F.monotonically_increasing_id().alias("node"), "high", "low", "row"))
+    kept = sets.join(once, "low", "left").where(F.col("looked") - F.coalesce("once", F.lit(0)) >= least)
     table = byte_table(kept.select(F.col("row").alias("hash")), BITS, packed=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            batch = batch.filter(pa.array(has_bit(table, batch.column(1).to_numpy().view(np.uint64))))
+            first = np.unique(batch.column(1).to_numpy(), return_index=True)[1]
+            batch = batch.take(pa.array(first[has_bit(table, batch.column(1).to_numpy()[first].view(np.uint64))]))
             sets = [shingle_set(t.as_py(), words) for t in batch.column(2)]
             names = b"".join(xxhash.xxh3_128_digest(s.tobytes()) for s in sets)
             high, low = np.frombuffer(names, "<i8").reshape(-1, 2).T
             yield pa.RecordBatch.from_arrays(
-                [pa.array(high), pa.array(low), batch.column(1), pa.array([len(s) for s in sets], pa.int32()),
+                [batch.column(1), pa.array(high), pa.array(low), pa.array([len(s) for s in sets], pa.int32()),
                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                names=["high", "low", "row", "n", "shingles"])
+                names=["node", "high", "low", "n", "shingles"])
 
-    again = docs.mapInArrow(run, "high long, low long, row long, n int, shingles array<long>")
-    return checkpoint(again.join(kept, ["high", "low", "row"]).dropDuplicates(["high", "low", "row"])
-                      .select("node", "high", "low", "n", "shingles"))
+    return checkpoint(docs.mapInArrow(run, "node long, high long, low long, n int, shingles array<long>").where("n > 0"))
 
 
 def _first(shingles: np.ndarray, levels: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -175,17 +177,27 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
-def _links(sets: DataFrame, lists: DataFrame, percent: int, list_sets: int) -> DataFrame:
-    """``a, b``: links between the sets that share a list."""
+def _families(lists: DataFrame, task_sets: int) -> DataFrame:
+    """``family, node``: sets to compare with one another; a set may be in several families."""
+    first = lists.groupBy("list").agg(F.min("node").alias("b"), F.max("node").alias("top")).where("b < top").select("list", "b")
+    met = connected_components(lists.join(first, "list").select(F.col("node").alias("a"), "b"))
+    sizes = met.groupBy("label").agg(F.count("*").alias("members"))
+    families = checkpoint(met.join(sizes, "label"))
+    small = families.where(F.col("members") <= task_sets).select(F.col("label").alias("family"), "node")
+
+    large = lists.join(families.where(F.col("members") > task_sets).select("node"), "node")
     mark = F.xxhash64("node")
     same = [F.count("*").alias("members"), F.bit_xor(mark).alias("mix"), F.sum(F.shiftright(mark, 24)).alias("sum")]
-    once = (lists.groupBy("list").agg(*same).where("members > 1")
+    once = (large.groupBy("list").agg(*same).where("members > 1")
             .groupBy("members", "mix", "sum").agg(F.min("list").alias("list")).select("list", "members"))
-    blocks = F.ceil(F.col("members") / list_sets).cast("int")
+    blocks = F.ceil(F.col("members") / task_sets).cast("int")
     own = F.pmod(F.hash("node"), blocks)
-    met = lists.join(once, "list").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    met = met.select("node", F.xxhash64("list", F.least("own", "other"), F.greatest("own", "other")).alias("list"))
+    dealt = large.join(once, "list").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return small.union(dealt.select(F.xxhash64("list", F.least("own", "other"), F.greatest("own", "other")), "node"))
+
 
+def _links(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: links between the sets of each family."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
         for batch in batches:
             for name, node, shingles in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
@@ -200,12 +212,12 @@ def _links(sets: DataFrame, lists: DataFrame, percent: int, list_sets: int) -> D
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
     n = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (met.join(sets.select("node", "shingles"), "node").select("list", "node", "shingles")
-            .repartition(n, "list").sortWithinPartitions("list").mapInArrow(compare, "a long, b long"))
+    return (families.join(sets.select("node", "shingles"), "node").select("family", "node", "shingles")
+            .repartition(n, "family").sortWithinPartitions("family").mapInArrow(compare, "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, text_col: str = "text",
-                      id_col: str = "doc_id", list_sets: int = LIST_SETS) -> DataFrame:
+                      id_col: str = "doc_id", task_sets: int = TASK_SETS) -> DataFrame:
     """Every row's id, ``n_shingles`` and ``component_id``, the smallest id reachable over links.
 
     Two texts are linked if the shingles they share are at least ``percent`` percent of all
@@ -224,8 +236,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     counted = sets.select(F.explode("shingles").alias("hash")).groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
     levels = byte_table(counted.select("hash", F.floor(F.log2("n")).cast("int").alias("level")), LEVEL_BITS)
     lists = checkpoint(_lists(sets, levels, size_boundary(sets, levels, percent), percent))
-    groups = connected_components(_links(sets, lists, percent, list_sets))
-    named = sets.join(groups, "node").select("high", "low", "label")
+    groups = connected_components(_links(sets, _families(lists, task_sets), percent))
+    named = sets.select("node", "high", "low").join(groups, "node").groupBy("high", "low").agg(F.min("label").alias("label"))
 
     members = found.where("n > 0").groupBy("high", "low").agg(F.min("id").alias("least")).join(named, ["high", "low"], "left")
     joined = members.where("label is not null").groupBy("label").agg(F.min("least").alias("top"))

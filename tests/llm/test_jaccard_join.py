@@ -70,12 +70,12 @@ def texts(rng, n, vocabulary):
     return out[:n]
 
 
-@pytest.mark.parametrize("percent,list_sets", [(80, 4000), (80, 3), (60, 50), (100, 4000)])
-def test_groups_match_a_comparison_of_all_pairs(spark, percent, list_sets):
-    rng = random.Random(percent + list_sets)
+@pytest.mark.parametrize("percent,task_sets", [(80, 4000), (80, 3), (60, 50), (100, 4000)])
+def test_groups_match_a_comparison_of_all_pairs(spark, percent, task_sets):
+    rng = random.Random(percent + task_sets)
     rows = list(enumerate(texts(rng, 700, 2000) + [None, "", " \n", "Ab cD", "ab\x0bcd", "é É"]))
     docs = spark.createDataFrame([(i, t, 0, "x") for i, t in rows], "doc_id long, text string, n int, row string")
-    got = similar_documents(docs, percent=percent, list_sets=list_sets).collect()
+    got = similar_documents(docs, percent=percent, task_sets=task_sets).collect()
     assert sorted(map(tuple, got)) == by_hand(rows, percent)
 
 
