@@ -2,7 +2,7 @@
 
 Two entry points share one record parser: ``parse_articles`` splits a table of
 (file_name, content) rows, and ``read_tagged_corpus`` reads raw files of a
-folder tree with the closing tag as line separator, so a large file is split
+folder tree with the opening tag as line separator, so a large file is split
 across tasks instead of held as one string. Parsing is pure Spark SQL
 (regular expressions and array functions), no Python per record.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalars import clean_text, decode_entities
 
-CLOSING_TAG = "</REUTERS>"
+OPENING_TAG, CLOSING_TAG = "<REUTERS", "</REUTERS>"
 
 
 def _inner(record: Column, tag: str) -> Column:
@@ -69,11 +69,14 @@ def read_tagged_corpus(spark: SparkSession, folder: str, glob: str = "*.sgm",
                        encoding: str = "UTF-8") -> DataFrame:
     """Reads every matching file below ``folder`` and parses its articles.
 
-    The text reader keeps each file's raw bytes, which are decoded with
-    ``encoding`` (``ISO-8859-1`` for Latin-1 files).
+    Files are cut at the opening tags while they are read, so several tasks share a
+    large file and none holds more than one article at a time. Text outside of
+    articles, and an article that never ends, are left out. Raw bytes are decoded
+    with ``encoding`` (``ISO-8859-1`` for Latin-1 files).
     """
     raw = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
-           .option("wholetext", "true").text(folder))
-    raw = raw.select(F.col("_metadata.file_name").alias("file_name"),
-                     F.decode(F.col("value").cast("binary"), encoding).alias("content"))
-    return parse_articles(raw)
+           .option("lineSep", OPENING_TAG).text(folder))
+    piece = F.decode(F.col("value").cast("binary"), encoding)
+    record = F.concat(F.lit(OPENING_TAG), F.substring_index(piece, CLOSING_TAG, 1))
+    closed = raw.where(F.col("value").contains(CLOSING_TAG))
+    return parse_records(closed.select(F.col("_metadata.file_name").alias("file_name"), record.alias("record")))

@@ -5,6 +5,23 @@ from pyspark.sql import functions as F
 from quarry.sources import sinks, tables, tagged
 
 
+def test_large_file_is_read_by_several_tasks(spark, scratch):
+    folder = os.path.join(scratch, "large")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "all.sgm"), "w", encoding="utf-8") as f:  # made-up records
+        f.write("<!DOCTYPE x>\n" + "".join(f'<REUTERS NEWID="{i}">\n<BODY>é {"word " * (i % 90)}\n{i}</BODY>\n</REUTERS>\n'
+                                          for i in range(3000)) + '<REUTERS NEWID="9999"><BODY>never ends')
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20011")
+    try:
+        read = tagged.read_tagged_corpus(spark, folder)
+        tasks, rows = read.rdd.getNumPartitions(), read.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert tasks > 20 and sorted(r.newid for r in rows) == list(range(3000))
+    assert all(r.body.endswith(f" {r.newid}") for r in rows)
+
+
 def test_tagged_corpus_from_files(spark, scratch):
     folder = os.path.join(scratch, "wire", "sub")
     os.makedirs(folder, exist_ok=True)
