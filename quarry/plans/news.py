@@ -40,8 +40,8 @@ def _texts(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
 
 
 def _write_lists(spark: SparkSession, counts: DataFrame, name: str, order: list, out_dir: str | None) -> None:
-    """One sorted CSV list per field, written in parallel."""
-    write_csv_report(counts.orderBy(*order), out_dir or new_output_dir(spark, name), single_file=False,
+    """One sorted CSV list per field, written in parallel; its order stands for the rank."""
+    write_csv_report(counts.orderBy(*order).drop("rank"), out_dir or new_output_dir(spark, name), single_file=False,
                      partition_by=["field"])
 
 

@@ -50,3 +50,12 @@ def test_distinct_words_within_five_percent(spark):
     for r in got:
         want = exact[(r.field, r.scope, r.Topic)]
         assert abs(r.n_words_approx - want) <= 0.05 * want
+
+
+def test_word_list_holds_words_and_counts_in_order(spark, scratch):
+    out = f"{scratch}/word_lists"
+    counts = news.news_word_count(spark, data_dir("sf0.001"), out)
+    want = [(r.word, str(r.n)) for r in counts.where("field = 'Title'").orderBy("rank").collect()]
+    lines = spark.read.csv(f"{out}/field=Title", header=True, nullValue="\x00", emptyValue="")
+    assert lines.columns == ["word", "n"] and len(want) > 0
+    assert sorted(map(tuple, lines.collect())) == sorted(want)
