@@ -1,4 +1,4 @@
-"""Strongly connected components of a directed graph and how other nodes hang on the largest."""
+"""Components of a graph: nodes joined by links, or strongly connected ones and how others hang on the largest."""
 
 from __future__ import annotations
 
@@ -84,6 +84,16 @@ def _trimmed(links: DataFrame) -> DataFrame:
     return links
 
 
+def connected_components(links: DataFrame, a: str, b: str, task_links: int = TASK_LINKS) -> DataFrame:
+    """``node, component`` of every node at either end of a link, whose direction does not count.
+
+    ``component`` is the smallest node that can be reached.
+    """
+    ahead = links.select(F.col(a).alias("src"), F.col(b).alias("dst"))
+    both = _kept(ahead.union(ahead.select("dst", "src")))
+    return _spread(both, task_links).select("node", F.col("f").alias("component"))
+
+
 def strong_components(edges: DataFrame, src: str = "src", dst: str = "dst", task_links: int = TASK_LINKS) -> DataFrame:
     """``node_id, component, component_size, role`` of every node.
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators import similarity as S
 from quarry.operators import text as T
-from quarry.session import checkpoint, new_output_dir
+from quarry.operators.near_duplicates import near_duplicate_groups
+from quarry.session import checkpoint, materialize, new_output_dir
 from quarry.sources.sinks import write_csv_report, write_text_lines
 from quarry.sources.tables import read_table
 from quarry.sources.tagged import parse_articles
@@ -85,6 +86,21 @@ def article_similar_pairs(spark: SparkSession, data_dir: str, out_dir: str | Non
     return result
 
 
+def article_near_duplicate_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                    max_distance: float = MAX_DISTANCE) -> DataFrame:
+    """The group of near copies of every article, and whether it is the one to keep.
+
+    The articles to keep are written to ``<out_dir>/corpus``.
+    """
+    out = out_dir or new_output_dir(spark, "article_near_duplicates")
+    parsed = articles(spark, data_dir)
+    sets = checkpoint(S.shingle_table(parsed, "newid", "body"))
+    groups = near_duplicate_groups(sets, "newid", "shingles", max_distance)
+    groups = materialize(groups.withColumn("keep", F.col("newid") == F.col("cluster_id")), f"{out}/groups")
+    parsed.join(groups.where("keep"), "newid", "left_semi").write.parquet(f"{out}/corpus")
+    return groups
+
+
 def _key_set(sets: DataFrame, key_newid: int | None) -> tuple[int | None, list[int]]:
     """The key article's id and set; by default the lowest id with a non-empty set."""
     present = sets.where(F.size("shingles") > 0)
