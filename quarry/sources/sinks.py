@@ -13,6 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Quotes are doubled inside quoted fields, and spaces belong to the text.
+EXACT_CSV = {"quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+             "ignoreTrailingWhiteSpace": False}
+
+
 def _ordered(df: DataFrame, order_by: Sequence[Column | str] | None, single_file: bool) -> DataFrame:
     if order_by:
         df = df.orderBy(*order_by)
@@ -29,6 +34,13 @@ def write_csv_report(df: DataFrame, path: str, order_by: Sequence[Column | str]
     return path
 
 
+def write_csv_exact(df: DataFrame, path: str, header: bool = False, rows_per_file: int = 1_000_000) -> str:
+    """Writes part files from which :func:`quarry.sources.tables.read_csv_typed` gets back every value."""
+    (df.write.mode("errorifexists").options(**EXACT_CSV, header=header, maxRecordsPerFile=rows_per_file,
+                                            nullValue="", emptyValue='""').csv(path))
+    return path
+
+
 def write_text_lines(df: DataFrame, path: str, line: Column, order_by: Sequence[Column | str] | None = None,
                      single_file: bool = False, partition_by: Sequence[str] | None = None) -> str:
     """Writes one text line per row, built by the ``line`` expression."""

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.sources.sinks import EXACT_CSV
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Reads the Parquet table ``<data_dir>/<name>.parquet``.
@@ -26,15 +30,29 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, inferSchema=True)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Headerless CSV under a fixed schema; malformed fields become NULL."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").csv(path, header=False)
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType | str, header: bool = False) -> DataFrame:
+    """Comma-separated files as :func:`quarry.sources.sinks.write_csv_exact` writes them, under a fixed schema.
+
+    Quoted fields may hold commas, doubled quotes and line breaks. Nothing between two
+    commas is null, a pair of quotes is empty text. A field that does not fit its type,
+    a missing field or a header with other names stops the load instead of turning
+    into nulls. Since records may span lines, a task reads a whole file, as a stream;
+    deliver large tables as folders of parts.
+    """
+    missing = uuid.uuid4().hex  # what the parser calls a missing field; no delivered text can equal it
+    return (spark.read.schema(schema).options(**EXACT_CSV, header=header, enforceSchema=False, multiLine=True,
+                                              nullValue=missing, mode="FAILFAST").csv(path))
+
 
+def read_file_family(spark: SparkSession, paths: str, schema: StructType | str, name_col: str = "source_file") -> DataFrame:
+    """Many same-shaped CSV files with headers in one scan, each row with the name of its file.
 
-def read_file_family(spark: SparkSession, path_glob: str, name_col: str = "source_file") -> DataFrame:
-    """Many same-shaped CSV files in one scan, with each row's file name attached."""
-    df = spark.read.csv(path_glob, header=True, inferSchema=True)
-    return df.withColumn(name_col, F.col("_metadata.file_name"))
+    ``paths`` is a pattern such as ``folder/*.csv``. A file may be a folder of parts; its
+    rows then carry the folder's name.
+    """
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    name = F.regexp_extract(path, r"([^/]+?)(/part-[^/]*)?$", 1)
+    return read_csv_typed(spark, paths, schema, header=True).select(name.alias(name_col), "*")
 
 
 def read_edge_list(spark: SparkSession, path: str, sep: str = "\t", src: str = "FromNodeId",
