@@ -43,6 +43,7 @@ NUMERIC_USED = [c for c in NUMERIC if c != "num_outbound_cmds"]
 FAMILY_GROUPS = {"dos": ["DoS"], "probe": ["Probe"], "r2l_u2r": ["R2L", "U2R"]}
 SPLIT_SEED = 100
 VALIDATION_SHARE = 0.2
+SPLIT_CELLS = 10_000
 KMEANS_K = 8
 MIN_CLUSTER_SIZE = 25
 TEST_THRESHOLD = 0.01
@@ -198,18 +199,20 @@ def conn_select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_parts(df: DataFrame, seed: int = SPLIT_SEED, share: float = VALIDATION_SHARE) -> DataFrame:
-    """Adds part 'train' or 'validation': every fifth row in a seeded hash order.
+    """Adds part 'train' or 'validation' by a seeded hash of each row; equal rows share a part.
 
-    The order is a hash of all fields (ties broken by the fields themselves), so
-    the assignment depends only on the rows, never on partitioning, and the
-    validation share is exact up to one row.
+    The hashes fall into ``SPLIT_CELLS`` cells. Counting the rows of each cell shows
+    up to which cell they make up ``share`` of the table, which keeps to the share in
+    small tables too. No row is sorted or moved.
     """
-    cols = list(df.columns)
-    order = [F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]).asc()] + [F.col(c).asc_nulls_first() for c in cols]
-    ranked = global_row_number(df, [], order, "__pos", start=0)
-    every = int(round(1 / share))
-    part = F.when(F.pmod(F.col("__pos"), F.lit(every)) == every - 1, F.lit("validation")).otherwise(F.lit("train"))
-    return ranked.withColumn("part", part).drop("__pos")
+    cell = F.pmod(F.xxhash64(F.lit(seed), *df.columns), F.lit(SPLIT_CELLS))
+    counts = sorted((r.cell, r["count"]) for r in df.groupBy(cell.alias("cell")).count().collect())
+    wanted, cut, taken = share * sum(n for _, n in counts), 0, 0
+    for at, n in counts:
+        if taken + n / 2 > wanted:
+            break
+        cut, taken = at + 1, taken + n
+    return df.withColumn("part", F.when(cell < cut, "validation").otherwise("train"))
 
 
 def conn_split(spark: SparkSession, data_dir: str) -> DataFrame:
