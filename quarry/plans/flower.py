@@ -63,9 +63,10 @@ def _classify(spark: SparkSession, data_dir: str, estimator, name: str) -> tuple
 
 def _write_reports(scored: DataFrame, folder: str) -> None:
     """Writes the held-out metrics, per class and overall, and the confusion matrix."""
+    counts = checkpoint(M.outcome_counts(scored, "Species", "prediction"))
     for name, report in (("metrics", M.multiclass_metrics), ("per_label", M.per_label_metrics),
                          ("confusion_matrix", M.confusion_matrix)):
-        write_csv_report(report(scored, "Species", "prediction"), f"{folder}/{name}")
+        write_csv_report(report(counts, "Species", "prediction", "n"), f"{folder}/{name}")
 
 
 def flower_naive_bayes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -82,11 +83,11 @@ def flower_logistic_regression(spark: SparkSession, data_dir: str, out_dir: str
     out_dir = out_dir or new_output_dir(spark, "flower_logistic_regression")
     scored, model = _classify(spark, data_dir, models.logistic_regression(), "logistic")
     _write_reports(scored, out_dir)
-    write_csv_report(_history(spark, model), f"{out_dir}/loss")
+    write_csv_report(loss_history(spark, model), f"{out_dir}/loss")
     return scored
 
 
-def _history(spark: SparkSession, model) -> DataFrame:
+def loss_history(spark: SparkSession, model) -> DataFrame:
     losses = model.stages[-1].summary.objectiveHistory
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(losses)], "iteration int, loss double")
 
@@ -101,7 +102,7 @@ def flower_decision_tree(spark: SparkSession, data_dir: str, out_dir: str | None
 def flower_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training loss after each iteration of the elastic-net logistic regression."""
     _, model = _classify(spark, data_dir, models.logistic_regression(), "logistic")
-    return _history(spark, model)
+    return loss_history(spark, model)
 
 
 def flower_forest_regressor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
