@@ -35,17 +35,25 @@ def dense_rows(coords: DataFrame, row_col: str, col_col: str, value_col: str, n_
                           .alias("values"))
 
 
-def gramian(coords: DataFrame, row_col: str, col_col: str, value_col: str) -> DataFrame:
-    """AᵀA as coordinates (i, j, value) over the stored (non-zero) cells.
+def gramian(rows: DataFrame, n_cols: int, values: str = "values") -> DataFrame:
+    """AᵀA of dense rows as coordinates (i, j, value), zero cells left out.
 
-    Each row's entries are paired inside the row's group, so the pairs per row
-    are bounded by (columns per row)^2, and the sums combine map-side.
+    Every task adds up the products of its own rows, so at most n_cols² sums per task
+    are shuffled, however many rows there are. NULL cells count as 0.
     """
-    per_row = coords.groupBy(row_col).agg(F.collect_list(F.struct(F.col(col_col).alias("c"),
-                                                                  F.col(value_col).alias("v"))).alias("e"))
-    pairs = per_row.select(F.explode("e").alias("x"), "e").select("x", F.explode("e").alias("y"))
-    return pairs.groupBy(F.col("x.c").alias("i"), F.col("y.c").alias("j")).agg(
-        F.sum(F.col("x.v") * F.col("y.v")).alias("value"))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((n_cols, n_cols))
+        for batch in batches:
+            cells = batch.column(0).flatten().fill_null(0.0).to_numpy(zero_copy_only=False).reshape(-1, n_cols)
+            total += cells.T @ cells
+        i, j = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(i, pa.int32()), pa.array(j, pa.int32()), pa.array(total[i, j])],
+                                         names=["i", "j", "value"])
+
+    if n_cols == 0:
+        return rows.sparkSession.createDataFrame([], "i int, j int, value double")
+    sums = rows.select(F.col(values).cast("array<double>")).mapInArrow(add, "i int, j int, value double")
+    return sums.groupBy("i", "j").agg(F.sum("value").alias("value"))
 
 
 def triangular_factor(rows: DataFrame, n_cols: int, values: str = "values", tasks: int = 16) -> np.ndarray:
@@ -140,12 +148,9 @@ def leading_components(rows: DataFrame, n_cols: int, k: int = 2, values: str = "
     pass: C = (AᵀA - n·m·mᵀ) / (n - 1).
     """
     g = dense_gramian(rows, n_cols, values)
-    sums = rows.select(F.posexplode(values).alias("pos", "x")).groupBy("pos").agg(
-        F.sum("x").alias("s"), F.count(F.lit(1)).alias("n")).collect()
-    n = max(r.n for r in sums) if sums else 0
-    m = np.zeros(n_cols)
-    for r in sums:
-        m[r.pos] = r.s / n
+    sums = rows.agg(F.count(values), *[F.sum(F.get(values, F.lit(i))) for i in range(n_cols)]).first()
+    n = sums[0]
+    m = np.array([x or 0.0 for x in sums[1:]]) / max(n, 1)
     cov = (g - n * np.outer(m, m)) / max(n - 1, 1)
     evals, evecs = np.linalg.eigh((cov + cov.T) / 2.0)
     order = np.argsort(evals)[::-1][:k]

@@ -168,9 +168,18 @@ def constant_columns(train: DataFrame) -> DataFrame:
     return train.sparkSession.createDataFrame(rows, "column_name string, value double")
 
 
-def conn_constant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Binary and numeric fields holding a single training value after the su_attempted repair."""
-    return constant_columns(repair(_train(spark, data_dir)))
+def conn_constant_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Binary and numeric fields holding a single training value after the su_attempted repair.
+
+    The repaired training and test records without these fields are written to ``out_dir``.
+    """
+    out = out_dir or new_output_dir(spark, "conn_constant_columns")
+    train = repair(_train(spark, data_dir))
+    found = constant_columns(train)
+    names = [r.column_name for r in found.collect()]
+    train.drop(*names).write.parquet(f"{out}/train")
+    repair(_test(spark, data_dir)).drop(*names).write.parquet(f"{out}/test")
+    return found
 
 
 def _ratio_input(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,52 +112,59 @@ def meter_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_readings(spark: SparkSession, raw: DataFrame, table_dir: str) -> DataFrame:
     """Upserts raw readings into the curated table kept under ``table_dir``.
 
-    The curated table holds one typed row per (meter_id, reading_ts). Each merge
-    writes a new numbered version: the previous version without the incoming
-    keys, plus the incoming rows collapsed to one per key (the largest row by
-    value, so copies collapse and the choice never depends on order). Rows whose
-    timestamp does not parse go to a quarantine table instead. Merging the same
-    rows again yields an identical table.
+    The curated table holds one typed row per (meter_id, reading_ts), in a folder per day.
+    Each merge writes a numbered version that holds the touched days alone: their rows
+    so far without the incoming keys, plus the incoming rows collapsed to one per key (the
+    largest row by value, so copies collapse and the choice never depends on order). Other
+    days are neither read nor written. Rows whose timestamp does not parse go to a
+    quarantine table instead. Merging the same rows again yields an identical table.
     """
-    typed = typed_readings(raw)
+    typed = typed_readings(raw).where(F.col("reading_ts").isNotNull())
     key = ["meter_id", "reading_ts"]
     values = [m.lower() for m in ALL_MEASURES]
-    incoming = (typed.where(F.col("reading_ts").isNotNull())
-                .groupBy(*key).agg(F.max(F.struct(*values)).alias("v"))
-                .select(*key, *[F.col(f"v.{c}").alias(c) for c in values]))
-    versions = _versions(spark, table_dir)
-    version = (versions[-1] + 1) if versions else 1
-    if versions:
-        current = spark.read.parquet(f"{table_dir}/version={versions[-1]:06d}")
-        merged = current.join(incoming.select(*key), key, "left_anti").unionByName(incoming)
-    else:
-        merged = incoming
-    merged.write.mode("errorifexists").parquet(f"{table_dir}/version={version:06d}")
+    incoming = typed.groupBy(*key).agg(F.max(F.struct(*values)).alias("v")).select(*key, "v.*")
+    day = F.to_date("reading_ts")
+    touched = {str(r.d) for r in typed.select(day.alias("d")).distinct().collect()}
+    current = curated_readings(spark, table_dir, touched)
+    merged = current.join(incoming.select(*key), key, "left_anti").unionByName(incoming).withColumn("reading_day", day)
+    version = 1 + max([0, *(_version(p) for p in _paths(spark, f"{table_dir}/version=*"))])
+    # By range, so that a day is written by few tasks and a large day still by several.
+    merged.repartitionByRange("reading_day", "meter_id").write.partitionBy("reading_day").parquet(
+        f"{table_dir}/version={version:06d}")
     bad = raw.where(parse_day_month_year_time("Date", "Time").isNull())
     held = f"{table_dir}_quarantine"
-    if _exists(spark, held):
+    if _paths(spark, held):
         bad = checkpoint(bad.subtract(spark.read.parquet(held)))  # by value, so merging again adds nothing
     bad.distinct().write.mode("append").parquet(held)
-    return spark.read.parquet(f"{table_dir}/version={version:06d}")
-
-
-def _exists(spark: SparkSession, folder: str) -> bool:
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
-
-
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+    return curated_readings(spark, table_dir)
+
+
+def curated_readings(spark: SparkSession, table_dir: str, days: set[str] | None = None) -> DataFrame:
+    """The curated table, or some of its ``days`` (as yyyy-mm-dd), as the last finished merge left it.
+
+    Only the newest folder of each day is read. Merges that did not finish are ignored.
+    """
+    finished = {_version(p.rsplit("/", 1)[0]) for p in _paths(spark, f"{table_dir}/version=*/_SUCCESS")}
+    newest: dict[str, str] = {}
+    for path in sorted(_paths(spark, f"{table_dir}/version=*/reading_day=*"), key=lambda p: _version(p.rsplit("/", 1)[0])):
+        day = path.rsplit("=", 1)[1]
+        if _version(path.rsplit("/", 1)[0]) in finished and (days is None or day in days):
+            newest[day] = path
+    fields = "meter_id long, reading_ts timestamp_ntz, " + ", ".join(f"{m.lower()} double" for m in ALL_MEASURES)
+    if not newest:
+        return spark.createDataFrame([], fields)
+    return spark.read.schema(fields).parquet(*newest.values())
+
+
+def _version(path: str) -> int:
+    return int(path.rsplit("version=", 1)[1])
+
+
+def _paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that match a pattern, in any file system that Spark can read."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
 
 
 def meter_upsert_readings(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -74,3 +74,13 @@ def test_detectors_meet_the_bar(spark, job):
     assert len(rows) == n_test
     dr, far = _bar(rows)
     assert dr >= 0.85 and far <= 0.25, (dr, far)
+
+
+def test_constant_fields_are_dropped_from_both_tables(spark, scratch):
+    out = f"{scratch}/constant-fields"
+    found = {r.column_name for r in conn.conn_constant_columns(spark, data_dir("sf0.01"), out).collect()}
+    assert "num_outbound_cmds" in found
+    for name in ("train", "test"):
+        source, kept = spark.read.parquet(f"{data_dir('sf0.01')}/conn_{name}.parquet"), spark.read.parquet(f"{out}/{name}")
+        assert set(kept.columns) == set(source.columns) - found and kept.count() == source.count()
+        assert kept.where("su_attempted = 2").count() == 0

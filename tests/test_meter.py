@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from conftest import assert_same_rows, data_dir
 
@@ -59,3 +61,20 @@ def test_upsert_is_idempotent(spark, scratch):
     meter.merge_readings(spark, pieces[1], table)
     again = meter.merge_readings(spark, pieces[0], table).collect()
     assert sorted(map(tuple, first), key=str) == sorted(map(tuple, again), key=str)
+
+
+def test_merge_rewrites_only_the_days_it_touches(spark, scratch):
+    table = f"{scratch}/curated-days"
+    fields = "meter_id long, Date string, Time string, " + ", ".join(f"{m} string" for m in meter.ALL_MEASURES)
+
+    def merge(*readings):
+        rows = [(meter_id, date, time, *[value] * 7) for meter_id, date, time, value in readings]
+        return {(r.meter_id, str(r.reading_ts)): r.voltage
+                for r in meter.merge_readings(spark, spark.createDataFrame(rows, fields), table).collect()}
+
+    merge((1, "1/2/2007", "00:01:00", "1"), (1, "2/2/2007", "00:01:00", "2"))
+    os.makedirs(f"{table}/version=000002/reading_day=2007-02-01")  # a merge that did not finish
+    got = merge((1, "2/2/2007", "00:01:00", "5"), (2, "2/2/2007", "00:02:00", "6"))
+    assert got == {(1, "2007-02-01 00:01:00"): 1.0, (1, "2007-02-02 00:01:00"): 5.0, (2, "2007-02-02 00:02:00"): 6.0}
+    assert [d for d in os.listdir(f"{table}/version=000003") if "=" in d] == ["reading_day=2007-02-02"]
+    assert merge((3, "no date", "00:01:00", "7")) == got

@@ -105,6 +105,8 @@ def test_small_gramian_and_svd(spark):
                                  "row_key long, values array<double>")
     g = L.dense_gramian(rows, 3)
     assert np.allclose(g, [[14, 13, 0], [13, 14, 0], [0, 0, 0]])
+    cells = {(r.i, r.j): r.value for r in L.gramian(rows.repartition(3), 3).collect()}
+    assert cells == {(0, 0): 14, (0, 1): 13, (1, 0): 13, (1, 1): 14}
     s, v, u = L.svd(rows, 3, k=3)
     assert np.allclose(s, [5.196152, 1.0], atol=1e-6)
 
