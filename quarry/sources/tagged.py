@@ -21,7 +21,8 @@ def _inner(record: Column, tag: str) -> Column:
     return F.regexp_extract(record, rf"(?s)<{tag}>(.*?)</{tag}>", 1)
 
 
-def _has(record: Column, tag: str) -> Column:
+def has_element(record: Column, tag: str) -> Column:
+    """Whether a record holds a start and an end tag of this name."""
     return record.rlike(rf"(?s)<{tag}>.*?</{tag}>")
 
 
@@ -43,11 +44,11 @@ def parse_records(df: DataFrame, record_col: str = "record", keep: tuple[str, ..
     head = F.regexp_extract(r, r"^<REUTERS([^>]*)>", 1)
     newid = F.regexp_extract(head, r'NEWID="([0-9]+)"', 1)
     return framed.select(
-        F.when(newid != "", newid.cast("long")).alias("newid"),
+        F.when(newid != "", newid.try_cast("long")).alias("newid"),
         *keep,
-        F.when(_has(r, "DATE"), _inner(r, "DATE")).alias("date_text"),
-        F.when(_has(r, "TITLE"), clean_text(decode_entities(_inner(r, "TITLE")))).alias("title"),
-        F.when(_has(r, "BODY"), clean_text(decode_entities(_inner(r, "BODY")))).otherwise(F.lit("")).alias("body"),
+        F.when(has_element(r, "DATE"), _inner(r, "DATE")).alias("date_text"),
+        F.when(has_element(r, "TITLE"), clean_text(decode_entities(_inner(r, "TITLE")))).alias("title"),
+        F.when(has_element(r, "BODY"), clean_text(decode_entities(_inner(r, "BODY")))).otherwise(F.lit("")).alias("body"),
         _d_values(r, "TOPICS").alias("topics"),
         _d_values(r, "PLACES").alias("places"),
     )
