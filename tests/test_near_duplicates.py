@@ -6,6 +6,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from quarry.operators import near_duplicates as N
+from quarry.operators import similarity as S
 from quarry.operators.components import connected_components
 from quarry.plans import articles as A
 
@@ -66,6 +67,26 @@ def test_large_family_is_linked_in_few_comparisons(spark, monkeypatch):
     assert each <= 80  # two followers in each of 40 bands, instead of 399 partners
 
 
+def strangers(spark):
+    """Made-up sets that share a tenth of their values by chance, and one pair that is really close."""
+    rng = random.Random(5)
+    sets = {i: rng.sample(range(330), 60) for i in range(600)}
+    sets[600] = sets[0][:50] + list(range(1000, 1010))
+    return spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "rep long, s array<long>")
+
+
+def test_similar_pairs_are_measured_in_full_only_if_sketches_agree(spark, monkeypatch):
+    measured, pairs_within = [], S.pairs_within
+
+    def counted(pairs, *args):
+        measured.append(pairs.count())
+        return pairs_within(pairs, *args)
+
+    monkeypatch.setattr(S, "pairs_within", counted)
+    found = S.similarity_join(strangers(spark), "rep", "s").collect()
+    assert (0, 600) in {(r.id_a, r.id_b) for r in found} and measured[0] < 600
+
+
 def test_no_rows(spark):
     df = spark.createDataFrame([], "newid long, s array<long>")
     assert N.near_duplicate_groups(df, "newid", "s").collect() == []
