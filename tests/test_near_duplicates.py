@@ -75,6 +75,11 @@ def strangers(spark):
     return spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "rep long, s array<long>")
 
 
+def test_strangers_in_a_bucket_are_not_compared_in_full(spark):
+    pairs = {(r.a, r.b) for r in N._candidates(strangers(spark), 0.6, 40, 3, 8, 2024).collect()}
+    assert (0, 600) in pairs and len(pairs) < 600
+
+
 def test_similar_pairs_are_measured_in_full_only_if_sketches_agree(spark, monkeypatch):
     measured, pairs_within = [], S.pairs_within
 
