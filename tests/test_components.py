@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from conftest import data_dir
 
+from quarry.operators import graph as G
 from quarry.operators.components import strong_components
 from quarry.operators.graph import pagerank_converged
 from quarry.plans import graph
@@ -83,6 +84,19 @@ def test_ranks_settle_at_the_solution(spark):
     assert rounds > 30 and change < 0.15 * 0.0005
 
 
+def test_each_round_reads_the_links_once(spark, monkeypatch):
+    plans, checkpoint = [], G.checkpoint
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return checkpoint(df)
+
+    monkeypatch.setattr(G, "checkpoint", noted)
+    _, rounds, _ = pagerank_converged(spark.createDataFrame([(1, 2), (2, 1), (2, 3)], "src long, dst long"))
+    passes = [plan.count("Generate explode(sequence(") for plan in plans]
+    assert sum(passes) == rounds and max(passes) == 1
+
+
 def test_ranks_of_the_web_graph(spark, scratch):
     folder, out = data_dir("sf0.001"), f"{scratch}/ranks"
     e = spark.read.parquet(f"{folder}/web_edges.parquet").toPandas()
