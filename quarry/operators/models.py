@@ -53,7 +53,9 @@ def decision_tree(max_depth: int = 5, max_bins: int = 32, seed: int = 11) -> Dec
 
 def forest_classifier(num_trees: int = 500, max_depth: int = 20, subset: str = "sqrt",
                       seed: int = 11) -> RandomForestClassifier:
-    return RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, featureSubsetStrategy=subset, seed=seed)
+    """A forest that remembers each row's node in every tree, instead of walking down from the root for each level."""
+    return RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, featureSubsetStrategy=subset, seed=seed,
+                                  cacheNodeIds=True, checkpointInterval=-1)
 
 
 def forest_regressor(num_trees: int = 10, seed: int = 11) -> RandomForestRegressor:

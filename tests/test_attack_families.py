@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from conftest import data_dir
 
+from quarry.operators import models
 from quarry.plans import attack_families as A
 
 
@@ -37,3 +38,8 @@ def test_fields_with_two_values_are_categories(spark):
     assert len(categories) == 3 + len(found)
     unseen = train.limit(1).selectExpr("* EXCEPT (service, logged_in)", "'made-up' AS service", "7D AS logged_in")
     assert model.transform(unseen).select("features").count() == 1 and model.transform(unseen).first().features is not None
+
+
+def test_forests_remember_the_node_of_each_row(spark):
+    forest = models.forest_classifier()
+    assert forest.getCacheNodeIds() and (forest.getNumTrees(), forest.getMaxDepth()) == (500, 20)
