@@ -84,3 +84,10 @@ def test_constant_fields_are_dropped_from_both_tables(spark, scratch):
         source, kept = spark.read.parquet(f"{data_dir('sf0.01')}/conn_{name}.parquet"), spark.read.parquet(f"{out}/{name}")
         assert set(kept.columns) == set(source.columns) - found and kept.count() == source.count()
         assert kept.where("su_attempted = 2").count() == 0
+
+
+def test_statistics_are_computed_once(spark, monkeypatch):
+    seen, apply = [], conn.profile.apply_standardizer
+    monkeypatch.setattr(conn.profile, "apply_standardizer", lambda df, stats, cols: seen.append(stats) or apply(df, stats, cols))
+    conn.Prepared(spark, data_dir("sf0.001"))
+    assert len(seen) == 3 and not any("Aggregate" in s._jdf.queryExecution().toString() for s in seen)
