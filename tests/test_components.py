@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from conftest import data_dir
 
+from quarry.operators import components
 from quarry.operators import graph as G
 from quarry.operators.components import strong_components
 from quarry.operators.graph import pagerank_converged
@@ -61,6 +62,20 @@ def test_components_match_plain_search(spark, edges, task_links):
     assert turned == {v: (c, n, swap.get(role, role)) for v, (c, n, role) in want.items()}
 
 
+def test_a_large_component_becomes_one_node_early(spark, monkeypatch):
+    left, trimmed = [], components._trimmed
+
+    def noted(links):
+        left.append(links.count())
+        return trimmed(links)
+
+    monkeypatch.setattr(components, "_trimmed", noted)
+    rng = random.Random(3)
+    edges = [(rng.randint(1, 100), rng.randint(1, 100)) for _ in range(500)] + [(1, 200), (200, 201), (201, 200), (300, 2)]
+    assert found(spark, edges, task_links=100) == by_hand(edges)
+    assert left[0] < 20
+
+
 def test_components_of_links_without_a_cycle(spark):
     assert found(spark, [(5, 4), (4, 9)]) == {4: (4, 1, "core"), 5: (5, 1, "in"), 9: (9, 1, "out")}
     assert strong_components(spark.createDataFrame([], "src long, dst long")).count() == 0
