@@ -1,3 +1,5 @@
+import threading
+
 import pytest
 from conftest import assert_same_rows, data_dir
 
@@ -91,3 +93,13 @@ def test_statistics_are_computed_once(spark, monkeypatch):
     monkeypatch.setattr(conn.profile, "apply_standardizer", lambda df, stats, cols: seen.append(stats) or apply(df, stats, cols))
     conn.Prepared(spark, data_dir("sf0.001"))
     assert len(seen) == 3 and not any("Aggregate" in s._jdf.queryExecution().toString() for s in seen)
+
+
+def test_forests_are_fitted_side_by_side(spark):
+    both = threading.Barrier(2, timeout=30)
+
+    def fit(item):
+        both.wait()
+        return item
+
+    assert conn._fit_each(spark, fit, [1, 2]) == [1, 2]
